@@ -51,15 +51,36 @@ def collect_centroids(centroids: DataFrame, limit: int = MAX_CENTROIDS) -> list[
     return [out[c] for c in sorted(out)]
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _distance_sql(x: str, y: str, cx: int, cy: int) -> str:
+    dx = f"({x} - {int(cx)}L)"
+    dy = f"({y} - {int(cy)}L)"
+    return f"{dx} * {dx} + {dy} * {dy}"
+
+
 def nearest(centroids: Sequence[Centroid], x: str = "x", y: str = "y") -> tuple[Column, Column]:
-    """``(cluster_id, dist)`` of the nearest centroid; ties to the lowest id."""
+    """``(cluster_id, dist)`` of the nearest centroid; ties to the lowest id.
+
+    Up to :data:`MAX_FLAT_CENTROIDS` the distances form one flat array written
+    as a single SQL string, so building the expression costs one call into the
+    JVM however many centroids there are (the fit builds a new one per step).
+    ``array_position`` finds the first minimum, i.e. the lowest cluster id.
+    """
     cents = sorted(centroids)
-    ids = F.array(*[F.lit(c[0]) for c in cents])
+    ids = [c[0] for c in cents]
+    qx, qy = f"CAST({_quoted(x)} AS BIGINT)", f"CAST({_quoted(y)} AS BIGINT)"
     if len(cents) <= MAX_FLAT_CENTROIDS:
-        dists = F.array(*[squared_distance(F.col(x), F.col(y), F.lit(c[1]), F.lit(c[2])) for c in cents])
-        best = F.array_min(dists)
-        # array_position finds the first minimum, i.e. the lowest cluster id
-        return F.element_at(ids, F.array_position(dists, best).cast("int")), best
+        dists = "array(" + ", ".join(_distance_sql(qx, qy, c[1], c[2]) for c in cents) + ")"
+        best = F.expr(f"array_min({dists})")
+        pos = f"array_position({dists}, array_min({dists}))"
+        if ids == list(range(len(ids))):
+            cid = F.expr(f"CAST({pos} - 1 AS INT)")
+        else:
+            cid = F.expr(f"element_at(array({', '.join(map(str, ids))}), CAST({pos} AS INT))")
+        return cid, best
     cxs = F.lit([c[1] for c in cents]).cast("array<bigint>")
     cys = F.lit([c[2] for c in cents]).cast("array<bigint>")
     init = F.struct(F.lit(None).cast("bigint").alias("d"), F.lit(0).alias("i"))
@@ -69,7 +90,7 @@ def nearest(centroids: Sequence[Centroid], x: str = "x", y: str = "y") -> tuple[
         return F.when(acc["d"].isNull() | (d < acc["d"]), F.struct(d.alias("d"), j.alias("i"))).otherwise(acc)
 
     best = F.aggregate(F.sequence(F.lit(1), F.lit(len(cents))), init, better)
-    return F.element_at(ids, best["i"]), best["d"]
+    return F.element_at(F.array(*[F.lit(i) for i in ids]), best["i"]), best["d"]
 
 
 def assign_clusters(points: DataFrame, centroids: Sequence[Centroid]) -> DataFrame:

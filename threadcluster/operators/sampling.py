@@ -87,3 +87,22 @@ def collect_seeds(points: DataFrame, config: ClusterConfig = DEFAULT) -> list[tu
     if len(rows) != config.k:
         raise ValueError(f"seeding gave {len(rows)} centroids, expected {config.k}")
     return [(int(r["cluster_id"]), int(r["cx"]), int(r["cy"])) for r in rows]
+
+
+def collect_reservoir_seeds(points: DataFrame, config: ClusterConfig = DEFAULT,
+                            seed: int = 42) -> list[tuple[int, int, int]]:
+    """Seeds drawn at random per label column, numbered by x, then draw order.
+
+    Every row gets a random key; the ``k / labels`` least keys of each x are
+    kept.  Like a reservoir draw this is a uniform sample without replacement,
+    but the per-x limit is applied in every task before the shuffle, so no
+    label's rows are gathered in one place.
+    """
+    per_label = _check_k(config)
+    keyed = points.select("id", "x", "y", F.rand(seed).alias("_r"))
+    ranked = keyed.withColumn("_rank", F.row_number().over(Window.partitionBy("x").orderBy("_r", "id")))
+    rows = (ranked.where(F.col("_rank") <= per_label).orderBy("x", "_rank")
+            .limit(config.k + 1).collect())
+    if len(rows) != config.k:
+        raise ValueError(f"seeding gave {len(rows)} centroids, expected {config.k}")
+    return [(i, int(r["x"]), int(r["y"])) for i, r in enumerate(rows)]

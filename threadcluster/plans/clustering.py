@@ -18,6 +18,11 @@ from threadcluster.operators import kmeans as km
 from threadcluster.operators.features import require_row_count, vector_postings
 from threadcluster.operators.profile import assign_weighted, cluster_report
 from threadcluster.operators.sampling import collect_seeds
+from threadcluster.plans.changes import save, upsert_post_versions
+from threadcluster.session import new_work_dir
+from threadcluster.sources.lines import load_postings_from_lines, parse_rejects
+from threadcluster.sources.report_text import report_lines, write_report_text
+from threadcluster.sources.tables import read_posting_lines, read_postings
 
 
 @dataclass
@@ -67,3 +72,84 @@ def cluster_postings(postings: DataFrame, config: ClusterConfig = DEFAULT, expec
     """The main job on typed postings."""
     points = vector_postings(postings, config, on_invalid)
     return cluster_points(points, config, expected, integer_share)
+
+
+# Jobs over the tables of a data folder ------------------------------------
+
+def _save(df: DataFrame, name: str) -> DataFrame:
+    return save(df, df.sparkSession, name)
+
+
+def cluster_report_from_postings(spark, data_dir: str, expected: int | None = None) -> DataFrame:
+    """The main job on ``postings``; the report is written as a table."""
+    run = cluster_postings(read_postings(spark, data_dir), expected=expected)
+    try:
+        return _save(run.report, "cluster_report")
+    finally:
+        run.release()
+
+
+def cluster_report_from_lines(spark, data_dir: str, expected: int | None = None,
+                              on_invalid: str = "drop") -> DataFrame:
+    """The main job end to end on the raw dump ``posting_lines``.
+
+    Rejected lines go to a quarantine table with their reason; the report is
+    written as a table and as fixed-width text.  ``on_invalid='error'``
+    aborts on the first bad line or row instead, as a strict load does.
+    """
+    lines = read_posting_lines(spark, data_dir)
+    _save(parse_rejects(lines), "posting_rejects")
+    postings = load_postings_from_lines(lines, on_invalid)
+    run = cluster_postings(postings, expected=expected, on_invalid=on_invalid)
+    try:
+        report = _save(run.report, "cluster_report")
+    finally:
+        run.release()
+    write_report_text(report_lines(report), new_work_dir(spark, "cluster_report_text"))
+    return report
+
+
+def question_clusters(spark, data_dir: str) -> DataFrame:
+    """Final cluster of every answered question; written as a table."""
+    run = cluster_postings(read_postings(spark, data_dir))
+    try:
+        return _save(run.assignments().select("id", "x", "y", "cluster_id", "label"), "question_clusters")
+    finally:
+        run.release()
+
+
+def report_consistency_check(spark, data_dir: str, config: ClusterConfig = DEFAULT) -> DataFrame:
+    """Check the main report against its points; fails the job unless ok.
+
+    ``points`` rows of the point table, ``reported`` the summed sizes,
+    ``clusters`` the report rows; ok also needs every share in (0, 100] and
+    every median within the score range.
+    """
+    run = cluster_postings(read_postings(spark, data_dir), config)
+    try:
+        stats = run.weighted.agg(F.sum("w").alias("points"), F.max("y").alias("max_y"))
+        rep = run.report.agg(
+            F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("reported"),
+            F.count(F.lit(1)).alias("clusters"),
+            F.coalesce(F.min((F.col("label_pct") > 0) & (F.col("label_pct") <= 100)
+                             & (F.col("median_score") >= 0)), F.lit(True)).alias("_in_range"),
+            F.max("median_score").alias("_max_median"))
+        s, r = stats.collect()[0], rep.collect()[0]
+    finally:
+        run.release()
+    points = int(s["points"] or 0)
+    ok = (points == r["reported"] and r["clusters"] <= len(run.fit.centroids) and bool(r["_in_range"])
+          and (r["_max_median"] is None or r["_max_median"] <= s["max_y"]))
+    if not ok:
+        raise ValueError(f"report does not match its points: {s}, {r}")
+    return spark.createDataFrame([(points, int(r["reported"]), int(r["clusters"]), ok)],
+                                 "points bigint, reported bigint, clusters bigint, ok boolean")
+
+
+def cluster_report_current(spark, data_dir: str) -> DataFrame:
+    """The main report on the snapshot after the change feed is merged in."""
+    run = cluster_postings(upsert_post_versions(spark, data_dir))
+    try:
+        return _save(run.report, "cluster_report_current")
+    finally:
+        run.release()
