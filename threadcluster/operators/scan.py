@@ -4,18 +4,18 @@ A window ``ORDER BY`` without ``PARTITION BY`` moves every row into one task,
 and a window partitioned by a hot group does the same for that group.  The
 scan here keeps the work spread out instead:
 
-1. range-partition the rows on ``(group..., order...)`` into contiguous,
-   ordered slices, so a hot group spans many slices;
+1. cut the order into contiguous slices at approximate quantiles of the
+   leading order column, so a hot group spans many slices; a row's slice is
+   a pure function of its key (a balanced comparison tree over the bounds),
+   so every branch of the plan that reads it sees the same slice;
 2. in each slice, sort and run the scan locally, vectorised in pandas over
    Arrow batches, carrying the running value from one batch to the next;
 3. total each slice per group, carry the totals of earlier slices forward
    with a window over that small table, and add the carry back by a join.
 
 The table of step 3 holds one row per (slice, group) pair present, at most
-``slices + groups`` rows.  It is broadcast when there are no groups or the
+``slices x groups`` rows.  It is broadcast when there are no groups or the
 caller states that the number of groups is bounded (``bounded_groups``).
-The range exchange feeds both the local scan and the slice totals; Spark
-reuses it, so both see the same slices.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 SLICE = "_slice"
 LOCAL = "_local"
@@ -77,6 +77,27 @@ def _scanner(group_cols: Sequence[str], value: str, op: str, inclusive: bool):
     return run
 
 
+def _slice_of(key: Column, bounds: Sequence) -> Column:
+    """Number of ``bounds`` (ascending) below ``key``, by binary search."""
+
+    def tree(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key > F.lit(bounds[mid]), tree(mid + 1, hi)).otherwise(tree(lo, mid))
+
+    return tree(0, len(bounds)).cast("int")
+
+
+def slice_bounds(df: DataFrame, column: str, slices: int) -> list:
+    """Distinct approximate quantiles cutting ``column`` into ``slices`` parts."""
+    if slices <= 1:
+        return []
+    probs = [i / slices for i in range(1, slices)]
+    found = df.approxQuantile(column, probs, 1.0 / (10 * slices))
+    return sorted(set(found))
+
+
 def prefix_scan(
     df: DataFrame,
     order_cols: Sequence[str],
@@ -93,20 +114,23 @@ def prefix_scan(
     The scan runs within each group of ``group_cols`` in ascending
     ``order_cols``; ``inclusive`` counts the row itself.  An exclusive sum
     starts at 0, an exclusive maximum is null on the first row of a group.
-    ``(group_cols, order_cols)`` must identify rows uniquely.
+    ``(group_cols, order_cols)`` must identify rows uniquely, and the first
+    order column must be numeric (it is cut at its quantiles).
     """
     if op not in ("sum", "max"):
         raise ValueError("op must be 'sum' or 'max'")
     spark = df.sparkSession
     slices = slices or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    keys = [*group_cols, *order_cols]
-    ranged = df.repartitionByRange(slices, *keys).withColumn(SLICE, F.spark_partition_id())
-    schema = T.StructType(ranged.schema.fields + [T.StructField(LOCAL, T.LongType(), True)])
-    local = ranged.sortWithinPartitions(*keys).mapInPandas(
-        _scanner(group_cols, value, op, inclusive), schema)
+    lead = order_cols[0]
+    sliced = df.withColumn(SLICE, _slice_of(F.col(lead), slice_bounds(df, lead, slices)))
+    scan_groups = [SLICE, *group_cols]
+    schema = T.StructType(sliced.schema.fields + [T.StructField(LOCAL, T.LongType(), True)])
+    local = (sliced.repartition(slices, SLICE)
+             .sortWithinPartitions(*scan_groups, *order_cols)
+             .mapInPandas(_scanner(scan_groups, value, op, inclusive), schema))
 
     part = F.sum(value) if op == "sum" else F.max(value)
-    totals = ranged.groupBy(SLICE, *group_cols).agg(part.cast("bigint").alias("_part"))
+    totals = sliced.groupBy(SLICE, *group_cols).agg(part.cast("bigint").alias("_part"))
     earlier = Window.partitionBy(*group_cols).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     before = F.sum("_part") if op == "sum" else F.max("_part")
     carry = totals.select(SLICE, *group_cols, before.over(earlier).alias("_carry"))
