@@ -197,13 +197,14 @@ def fit(
     eta: float = 20.0,
     max_iter: int = 120,
     start_iter: int = 1,
-    on_step: Callable[[int, list[Centroid]], None] | None = None,
+    on_step: Callable[[int, list[Centroid], int], None] | None = None,
     weight: str = "w",
 ) -> KMeansFit:
     """Run Lloyd steps from ``seeds`` until the shift is below ``eta`` or the cap.
 
-    ``weighted`` should be cached by the caller.  ``on_step(i, centroids)``
-    runs after every step, for example to save state for a resume.
+    ``weighted`` should be cached by the caller.  ``on_step(i, centroids,
+    total_shift)`` runs after every step, for example to save state for a
+    resume.
     """
     means = sorted(seeds)
     i = start_iter
@@ -215,7 +216,7 @@ def fit(
         shifts = [(n[1] - o[1]) ** 2 + (n[2] - o[2]) ** 2 for o, n in zip(means, new)]
         steps.append(Step(i, means, new, shifts))
         if on_step is not None:
-            on_step(i, new)
+            on_step(i, new, sum(shifts))
         means = new
         if sum(shifts) < eta or i >= max_iter:
             break

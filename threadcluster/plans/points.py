@@ -177,18 +177,19 @@ def kmeans_convergence_summary(spark: SparkSession, data_dir: str, config: Clust
 
 
 def save_fit_state(spark: SparkSession, state_dir: str, iteration: int,
-                   centroids: list[km.Centroid]) -> None:
-    """Write the centroids after step ``iteration`` to ``state_dir/step=<i>``.
+                   centroids: list[km.Centroid], total_shift: int) -> None:
+    """Write the centroids and shift of step ``iteration`` to ``state_dir/step=<i>``.
 
     Each step gets its own folder, written by Spark's committer, so a folder
     that is present is complete and the newest one is the state to resume.
     """
-    frame = km.centroids_frame(spark, centroids).withColumn("saved_iter", F.lit(iteration))
+    frame = km.centroids_frame(spark, centroids).select(
+        "*", F.lit(iteration).alias("saved_iter"), F.lit(total_shift).cast("bigint").alias("total_shift"))
     write_table(frame.coalesce(1), f"{state_dir}/step={iteration}")
 
 
-def latest_fit_state(spark: SparkSession, state_dir: str) -> tuple[list[km.Centroid], int] | None:
-    """The newest saved centroids and their iteration, or None if none."""
+def latest_fit_state(spark: SparkSession, state_dir: str) -> tuple[list[km.Centroid], int, int] | None:
+    """The newest saved centroids, their iteration and shift, or None."""
     try:
         saved = spark.read.parquet(state_dir)
     except AnalysisException as err:
@@ -198,7 +199,9 @@ def latest_fit_state(spark: SparkSession, state_dir: str) -> tuple[list[km.Centr
     last = saved.agg(F.max("step")).first()[0]
     if last is None:
         return None
-    return km.collect_centroids(saved.where(F.col("step") == last)), int(last)
+    newest = saved.where(F.col("step") == last)
+    shift = newest.agg(F.max("total_shift")).first()[0]
+    return km.collect_centroids(newest), int(last), int(shift)
 
 
 def kmeans_resume(spark: SparkSession, data_dir: str, set_id: int = 1, config: ClusterConfig = DEFAULT,
@@ -207,7 +210,8 @@ def kmeans_resume(spark: SparkSession, data_dir: str, set_id: int = 1, config: C
 
     The fit starts from the saved set and its ``saved_iter``, unless
     ``state_dir`` already holds steps of an earlier run of this job, whose
-    newest step is then continued (that step counts as done).  After every
+    newest step is then continued (that step counts as done; a fit that had
+    already converged or reached the cap is returned as saved).  After every
     step the centroids and the iteration are saved below ``state_dir`` (a
     fresh folder in the shared checkpoint folder when not given).
     """
@@ -222,12 +226,12 @@ def kmeans_resume(spark: SparkSession, data_dir: str, set_id: int = 1, config: C
             raise ValueError(f"centroid set {set_id} is empty")
         start_iter = int(start)
     else:
-        seeds, done = state
-        if done >= config.max_iter:
+        seeds, done, shift = state
+        if shift < config.eta or done >= config.max_iter:
             return km.centroids_frame(spark, seeds)
         start_iter = done + 1
     fit = fit_points(spark, data_dir, config, seeds=seeds, start_iter=start_iter,
-                     on_step=lambda i, cents: save_fit_state(spark, state_dir, i, cents))
+                     on_step=lambda i, cents, shift: save_fit_state(spark, state_dir, i, cents, shift))
     return fit.centroids_frame(spark)
 
 
