@@ -7,14 +7,11 @@ environment variable ``TEST_DATA_DIR``.
 from __future__ import annotations
 
 import os
-import sys
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from threadcluster.session import build_session  # noqa: E402
+from threadcluster.session import build_session
 
 
 def _data_root() -> Path:
