@@ -64,3 +64,19 @@ def test_repeated_lines_stay_repeated(spark):
 def test_strict_mode_fails_on_first_reject(spark, raw):
     with pytest.raises(Exception):
         line_parser.load_postings_from_lines(raw, on_invalid="error").collect()
+
+
+def test_single_pass_ingest_round_trips(spark, raw, tmp_path):
+    from tests.rows import spark_rows
+
+    postings, rejects = line_parser.ingest_lines(raw, str(tmp_path / "parsed"))
+    assert spark_rows(postings) == spark_rows(line_parser.load_postings_from_lines(raw))
+    assert spark_rows(rejects) == spark_rows(line_parser.parse_rejects(raw))
+    with pytest.raises(ValueError):
+        line_parser.ingest_lines(raw, str(tmp_path / "strict"), on_invalid="error")
+
+
+def test_single_pass_ingest_of_clean_lines_has_empty_quarantine(spark, tmp_path):
+    raw = spark.createDataFrame([("1,1,,,0,Java",), ("2,2,,1,3",)], "value string")
+    postings, rejects = line_parser.ingest_lines(raw, str(tmp_path / "parsed"), on_invalid="error")
+    assert postings.count() == 2 and rejects.count() == 0

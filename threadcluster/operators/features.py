@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from threadcluster.config import DEFAULT, ClusterConfig
 from threadcluster.functions.labels import label_index, label_name
-from threadcluster.operators.threads import questions, require_no_parentless_answers, scored_postings
+from threadcluster.operators.threads import best_answer_scores, questions, require_no_parentless_answers
 
 
 def question_label_index(postings: DataFrame, labels=DEFAULT.labels) -> DataFrame:
@@ -19,25 +19,38 @@ def question_label_index(postings: DataFrame, labels=DEFAULT.labels) -> DataFram
     return questions(postings).select("id", "tags", label_index(F.col("tags"), labels).alias("label_idx"))
 
 
+def question_labels(postings: DataFrame, labels=DEFAULT.labels) -> DataFrame:
+    """``id, label_idx`` per question id: the lowest listed label among its rows.
+
+    Null when no row of the id carries a listed tag.  An integer minimum, so
+    the aggregation is hash-based with a partial step on the map side.
+    """
+    idx = label_index(F.col("tags"), labels)
+    return questions(postings).groupBy("id").agg(F.min(idx).alias("label_idx"))
+
+
 def vector_postings(postings: DataFrame, config: ClusterConfig = DEFAULT, on_invalid: str = "drop") -> DataFrame:
     """``id, x, y`` per answered question with a listed label.
 
-    With ``on_invalid='error'`` the job fails on an answer without parent or
-    an answered question whose tag is null or unlisted, as a strict load does.
+    Questions and answers are each aggregated per id before the join, so
+    the join is one-to-one and both sides arrive hash-partitioned on the
+    question id, which the join reuses without another shuffle.  With
+    ``on_invalid='error'`` the job fails on an answer without parent or an
+    answered question whose tag is null or unlisted, as a strict load does.
     """
-    scored = scored_postings(postings, config.labels).withColumn(
-        "label_idx", label_index(F.col("tags"), config.labels))
+    best = best_answer_scores(postings)
+    scored = question_labels(postings, config.labels).join(best, F.col("id") == F.col("parent_id"), "inner")
     if on_invalid == "error":
         require_no_parentless_answers(postings)
-        bad = scored.where(F.col("label_idx").isNull()).select("id", "tags").limit(1).collect()
+        bad = scored.where(F.col("label_idx").isNull()).select("id").limit(1).collect()
         if bad:
-            raise ValueError(f"answered question {bad[0]['id']} has no listed label: {bad[0]['tags']!r}")
+            raise ValueError(f"answered question {bad[0]['id']} has no listed label")
     elif on_invalid != "drop":
         raise ValueError("on_invalid must be 'drop' or 'error'")
     return scored.where(F.col("label_idx").isNotNull()).select(
         "id",
         (F.col("label_idx").cast("bigint") * config.spread).alias("x"),
-        F.col("high_score").cast("bigint").alias("y"),
+        F.greatest(F.col("best"), F.lit(0)).cast("bigint").alias("y"),
     )
 
 

@@ -191,6 +191,25 @@ def weighted_points(points: DataFrame) -> DataFrame:
     return points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"))
 
 
+# Distinct points per partition of the cached table a fit loops over.
+WEIGHTED_ROWS_PER_PARTITION = 250_000
+
+
+def cached_weights(points: DataFrame) -> DataFrame:
+    """:func:`weighted_points`, cached and packed into few partitions.
+
+    The distinct points are bounded by the labels times the score range,
+    whatever the number of questions, so each step of a fit runs a handful
+    of tasks sized by that table instead of the shuffle's partition count.
+    """
+    weighted = cached(weighted_points(points))
+    rows = weighted.count()
+    packed = cached(weighted.coalesce(max(1, -(-rows // WEIGHTED_ROWS_PER_PARTITION))))
+    packed.count()
+    weighted.unpersist()
+    return packed
+
+
 def fit(
     weighted: DataFrame,
     seeds: Sequence[Centroid],

@@ -20,7 +20,7 @@ from threadcluster.operators.profile import assign_weighted, cluster_report
 from threadcluster.operators.sampling import collect_seeds
 from threadcluster.plans.changes import save, upsert_post_versions
 from threadcluster.session import new_work_dir
-from threadcluster.sources.lines import load_postings_from_lines, parse_rejects
+from threadcluster.sources.lines import ingest_lines
 from threadcluster.sources.report_text import report_lines, write_report_text
 from threadcluster.sources.tables import read_posting_lines, read_postings
 
@@ -58,8 +58,7 @@ def cluster_points(points: DataFrame, config: ClusterConfig = DEFAULT, expected:
         if expected is not None:
             require_row_count(points, expected)
         seeds = seeds if seeds is not None else collect_seeds(points, config)
-        weighted = km.cached(km.weighted_points(points))
-        weighted.count()
+        weighted = km.cached_weights(points)
     finally:
         points.unpersist()
     fit = km.fit(weighted, seeds, config.eta, config.max_iter)
@@ -98,8 +97,7 @@ def cluster_report_from_lines(spark, data_dir: str, expected: int | None = None,
     aborts on the first bad line or row instead, as a strict load does.
     """
     lines = read_posting_lines(spark, data_dir)
-    _save(parse_rejects(lines), "posting_rejects")
-    postings = load_postings_from_lines(lines, on_invalid)
+    postings, _ = ingest_lines(lines, new_work_dir(spark, "parsed_lines"), on_invalid)
     run = cluster_postings(postings, expected=expected, on_invalid=on_invalid)
     try:
         report = _save(run.report, "cluster_report")

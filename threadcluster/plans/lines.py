@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadcluster.plans.changes import save
+from threadcluster.session import new_work_dir
 from threadcluster.sources import lines
 from threadcluster.sources.tables import read_posting_lines
 
@@ -17,12 +17,13 @@ from threadcluster.sources.tables import read_posting_lines
 def load_postings_from_lines(spark: SparkSession, data_dir: str, on_invalid: str = "drop") -> DataFrame:
     """Typed postings from the dump, written as a table; rejects quarantined.
 
-    ``on_invalid='error'`` fails on the first rejected line instead.
+    One scan parses the dump into a table below the shared checkpoint
+    folder, partitioned into the postings and the quarantine.
+    ``on_invalid='error'`` fails when any line was rejected.
     """
     raw = read_posting_lines(spark, data_dir)
-    postings = lines.load_postings_from_lines(raw, on_invalid)
-    save(lines.parse_rejects(raw), spark, "posting_rejects")
-    return save(postings, spark, "postings_loaded")
+    postings, _ = lines.ingest_lines(raw, new_work_dir(spark, "parsed_lines"), on_invalid)
+    return postings
 
 
 def parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,8 +153,7 @@ def fit_points(spark: SparkSession, data_dir: str, config: ClusterConfig = DEFAU
         if seeds is None:
             require_enough_points(points, config)
             seeds = sampling.collect_seeds(points, config)
-        weighted = km.cached(km.weighted_points(points))
-        weighted.count()
+        weighted = km.cached_weights(points)
     finally:
         points.unpersist()
     try:
@@ -241,7 +240,7 @@ def empty_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     The sets are few and small; each is one aggregation over the cached
     distinct points, and the per-set results are unioned.
     """
-    weighted = km.cached(km.weighted_points(read_points(spark, data_dir)))
+    weighted = km.cached_weights(read_points(spark, data_dir))
     sets = read_centroid_sets(spark, data_dir)
     set_ids = sorted(int(r["set_id"]) for r in sets.select("set_id").distinct().collect())
     parts = []

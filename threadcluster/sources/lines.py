@@ -11,8 +11,9 @@ the typed postings or the quarantine with its reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from threadcluster import schemas
 from threadcluster.functions.integers import strict_integer
 
 TOO_FEW_FIELDS = "too_few_fields"
@@ -95,3 +96,59 @@ def parse_error_summary(lines: DataFrame, value_col: str = "value") -> DataFrame
     outcome = F.coalesce(F.col("reason"), F.lit(VALID))
     return (parse_lines(lines, value_col).select(outcome.alias("outcome"))
             .groupBy("outcome").agg(F.count(F.lit(1)).alias("n_lines")))
+
+
+# A parsed dump as written by :func:`write_parsed_lines`: the posting columns
+# (null on rejected lines), the raw line and reason (null on valid lines) and
+# the partition column ``outcome``.
+PARSED = T.StructType([
+    *schemas.POSTINGS.fields,
+    T.StructField("line", T.StringType(), True),
+    T.StructField("reason", T.StringType(), True),
+    T.StructField("outcome", T.StringType(), True),
+])
+
+
+def write_parsed_lines(lines: DataFrame, path: str, value_col: str = "value") -> None:
+    """Parse every line once and write one table partitioned by outcome.
+
+    A single scan of the dump feeds both the typed postings
+    (``outcome=valid``) and the quarantine (the other outcomes); rejected
+    lines keep their raw text, valid ones do not store it twice.
+    """
+    parsed = parse_lines(lines, value_col)
+    rejected = F.col("reason").isNotNull()
+    parsed.select(
+        *schemas.POSTING_COLUMNS,
+        F.when(rejected, F.col("line")).alias("line"),
+        "reason",
+        F.coalesce(F.col("reason"), F.lit(VALID)).alias("outcome"),
+    ).write.mode("overwrite").partitionBy("outcome").parquet(path)
+
+
+def read_parsed_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """``(postings, rejects)`` of a table written by :func:`write_parsed_lines`.
+
+    Each side reads only its own partitions.
+    """
+    table = spark.read.schema(PARSED).parquet(path)
+    postings = table.where(F.col("outcome") == VALID).select(*schemas.POSTING_COLUMNS)
+    rejects = table.where(F.col("outcome") != VALID).select("line", "reason")
+    return postings, rejects
+
+
+def ingest_lines(lines: DataFrame, path: str, on_invalid: str = "drop",
+                 value_col: str = "value") -> tuple[DataFrame, DataFrame]:
+    """Write the parsed dump to ``path``; return its postings and rejects.
+
+    ``on_invalid='error'`` fails the job when any line was rejected.
+    """
+    if on_invalid not in ("drop", "error"):
+        raise ValueError("on_invalid must be 'drop' or 'error'")
+    write_parsed_lines(lines, path, value_col)
+    postings, rejects = read_parsed_lines(lines.sparkSession, path)
+    if on_invalid == "error":
+        bad = rejects.limit(1).collect()
+        if bad:
+            raise ValueError(f"rejected posting line ({bad[0]['reason']}): {bad[0]['line']!r}")
+    return postings, rejects
