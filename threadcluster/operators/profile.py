@@ -2,16 +2,16 @@
 
 All profiles run on assigned points carrying a weight ``w`` (1 per row, or
 the multiplicity of a distinct point), so they are plain aggregations with
-map-side partial aggregation.  The exact median avoids gathering a cluster's
-scores in one task: the distinct scores of each cluster are ranked by a
-distributed prefix sum (:mod:`threadcluster.operators.scan`).
+map-side partial aggregation.  The exact median ranks the distinct scores
+of each cluster by a running sum of their weights; a cluster holds at most
+one row per distinct score, whatever its number of points.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from threadcluster.config import DEFAULT, ClusterConfig
 from threadcluster.functions.integers import tdiv
@@ -54,8 +54,9 @@ def dominant_label(label_counts: DataFrame) -> DataFrame:
 def dominant_share(label_counts: DataFrame, integer_share: bool = False) -> DataFrame:
     """``cluster_id, label, label_pct``: the dominant label's share in percent.
 
-    ``integer_share`` divides the integers before scaling, as the original
-    job did, which yields 100.0 for a pure cluster and 0.0 for a mixed one.
+    ``integer_share`` divides the integers before scaling, which yields
+    100.0 for a pure cluster and 0.0 for a mixed one (the integer form of the
+    report).
     """
     dom = dominant_label(label_counts)
     sizes = label_counts.groupBy("cluster_id").agg(F.sum("n").alias("size"))
@@ -68,22 +69,37 @@ def dominant_share(label_counts: DataFrame, integer_share: bool = False) -> Data
 
 
 def weighted_median(df: DataFrame, group_cols: Sequence[str], value: str, weight: str,
-                    out: str = "median", bounded_groups: bool = False) -> DataFrame:
+                    out: str = "median", bounded_groups: bool = False,
+                    bounded_values: bool = False) -> DataFrame:
     """Exact median of ``value`` per group, each row counted ``weight`` times.
 
     An odd count takes the middle value; an even count takes ``(a + b) div 2``
-    of the middle two, truncating toward zero.  Distinct values are ranked
-    by a prefix sum of their weights across range slices, so no group needs
-    to fit in one task.
+    of the middle two, truncating toward zero.  The rows are first reduced to
+    distinct ``(group, value)`` pairs with summed weights, then ranked by a
+    running sum of the weights:
+
+    * ``bounded_values``: the values come from a bounded domain (such as the
+      score range), so a group holds at most that many distinct rows however
+      many rows fed it; the running sum is a window within each group, one
+      shuffle and one sort.
+    * otherwise a distributed prefix scan over quantile-cut slices of the
+      value (:func:`threadcluster.operators.scan.prefix_scan`), so no group
+      needs to fit in one task.
     """
     group_cols = list(group_cols)
     distinct = df.groupBy(*group_cols, value).agg(F.sum(weight).cast("bigint").alias("_dw"))
-    ranked = prefix_scan(distinct, [value], "_dw", "_cum", op="sum", group_cols=group_cols,
-                         inclusive=True, bounded_groups=bounded_groups)
-    totals = distinct.groupBy(*group_cols).agg(F.sum("_dw").alias("_n"))
-    if bounded_groups:
-        totals = F.broadcast(totals)
-    joined = ranked.join(totals, group_cols)
+    if bounded_values:
+        in_group = Window.partitionBy(*group_cols)
+        running = in_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        joined = distinct.select("*", F.sum("_dw").over(running).alias("_cum"),
+                                 F.sum("_dw").over(in_group).alias("_n"))
+    else:
+        ranked = prefix_scan(distinct, [value], "_dw", "_cum", op="sum", group_cols=group_cols,
+                             inclusive=True, bounded_groups=bounded_groups)
+        totals = distinct.groupBy(*group_cols).agg(F.sum("_dw").alias("_n"))
+        if bounded_groups:
+            totals = F.broadcast(totals)
+        joined = ranked.join(totals, group_cols)
     lo_rank = tdiv(F.col("_n") + 1, F.lit(2))
     hi_rank = tdiv(F.col("_n"), F.lit(2)) + 1
     first = F.col("_cum") - F.col("_dw") + 1
@@ -99,7 +115,8 @@ def weighted_median(df: DataFrame, group_cols: Sequence[str], value: str, weight
 
 def cluster_medians(assigned: DataFrame) -> DataFrame:
     """Exact median score per non-empty cluster: ``cluster_id, median_score``."""
-    return weighted_median(assigned, ["cluster_id"], "y", "w", "median_score", bounded_groups=True)
+    return weighted_median(assigned, ["cluster_id"], "y", "w", "median_score",
+                           bounded_groups=True, bounded_values=True)
 
 
 def cluster_report(assigned: DataFrame, config: ClusterConfig = DEFAULT, integer_share: bool = False) -> DataFrame:

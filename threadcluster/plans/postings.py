@@ -99,7 +99,8 @@ def label_high_score_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     points = _labelled_points(spark, data_dir)
     weighted = points.groupBy("label", "y").agg(F.count(F.lit(1)).alias("w"))
-    medians = profile.weighted_median(weighted, ["label"], "y", "w", "median_score", bounded_groups=True)
+    medians = profile.weighted_median(weighted, ["label"], "y", "w", "median_score",
+                                      bounded_groups=True, bounded_values=True)
     stats = weighted.groupBy("label").agg(F.sum("w").cast("bigint").alias("n_questions"),
                                           F.max("y").alias("max_score"))
     return stats.join(medians, "label").select("label", "n_questions", "median_score", "max_score")
