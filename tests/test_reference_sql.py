@@ -49,10 +49,10 @@ def test_job_matches_reference_sql(spark, medium_dir, name):
     assert rows == want
 
 
-@pytest.mark.parametrize("name", ["upsert_post_versions", "late_post_versions", "load_postings_from_lines",
-                                  "parse_rejects", "scored_postings", "cluster_report", "empty_clusters"])
+@pytest.mark.parametrize("name", names())
 def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
-    odd = str(data_root.parent / "odd") if not (data_root / "odd").exists() else str(data_root / "odd")
-    if not Path(odd).exists():
-        pytest.skip("no odd-row tables beside the data folders")
-    assert spark_rows(job(name)(spark, odd)) == duckdb_rows(odd, reference_sql(name))
+    """The same on a small copy of the tables with nulls, repeated rows and keys."""
+    odd = data_root / "odd"
+    if not odd.exists():
+        pytest.skip("no odd-row tables in the data folder")
+    assert spark_rows(job(name)(spark, str(odd))) == duckdb_rows(str(odd), reference_sql(name))
