@@ -123,3 +123,16 @@ def test_report_text_format(spark):
         "      3  Python            (12.3 %)            5",
         "12345678  C#                (66.7 %)      1234567890",
     ]
+
+
+def test_report_lines_job_writes_the_text_in_line_order(spark, small_dir):
+    from pathlib import Path
+
+    from threadcluster.session import shared_dir
+
+    lines = [r["line"] for r in point_jobs.report_lines(spark, small_dir).orderBy("line_no").collect()]
+    written = sorted(Path(shared_dir(spark).removeprefix("file:")).glob("report_text-*/part-*"),
+                     key=lambda p: p.stat().st_mtime)
+    assert written
+    assert written[-1].read_text().splitlines() == lines
+    assert lines[0] == "Resulting clusters:" and len(lines) > 3

@@ -22,9 +22,10 @@ from threadcluster.operators import sampling
 from threadcluster.operators.features import label_point_counts as _label_point_counts
 from threadcluster.operators.features import point_multiplicity as _point_multiplicity
 from threadcluster.operators.features import require_enough_points
+from threadcluster.plans.changes import save
 from threadcluster.plans.clustering import cluster_points
 from threadcluster.session import new_work_dir
-from threadcluster.sources.report_text import report_lines as _report_lines
+from threadcluster.sources.report_text import report_lines as _report_lines, write_report_text
 from threadcluster.sources.tables import read_centroid_sets, read_centroids, read_points, write_table
 
 
@@ -266,7 +267,11 @@ def label_cluster_summary(spark: SparkSession, data_dir: str, set_id: int = 1) -
 
 
 def report_lines(spark: SparkSession, data_dir: str, set_id: int = 1) -> DataFrame:
-    return _report_lines(profile.cluster_report(_assigned(spark, data_dir, set_id)))
+    """The report of a saved set as text lines, written as a table and as a
+    text file in line order (both below the shared folder)."""
+    lines = save(_report_lines(profile.cluster_report(_assigned(spark, data_dir, set_id))), spark, "report_lines")
+    write_report_text(lines, new_work_dir(spark, "report_text"))
+    return lines
 
 
 SMALL_SPREAD = replace(DEFAULT, spread=1)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from threadcluster.config import DEFAULT
 from threadcluster.functions.labels import label_of_x
 from threadcluster.operators import features, profile, quality, threads
+from threadcluster.plans.changes import save
 from threadcluster.sources.tables import read_postings
 
 
@@ -41,7 +42,8 @@ def scored_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.vector_postings(read_postings(spark, data_dir))
+    """The points of the fit, written as a table in the shared folder."""
+    return save(features.vector_postings(read_postings(spark, data_dir)), spark, "question_points")
 
 
 def check_row_count(spark: SparkSession, data_dir: str, expected: int | None = None) -> DataFrame:
