@@ -15,6 +15,7 @@ reach the driver.  The driver loop only carries those k centroids.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -61,6 +62,26 @@ def _distance_sql(x: str, y: str, cx: int, cy: int) -> str:
     return f"{dx} * {dx} + {dy} * {dy}"
 
 
+def nearest_sql(centroids: Sequence[Centroid], x: str = "x", y: str = "y") -> tuple[str, str] | None:
+    """SQL text of ``(cluster_id, dist)`` for up to :data:`MAX_FLAT_CENTROIDS`.
+
+    The distances form one flat array; ``array_position`` of its minimum is
+    the first minimum, i.e. the lowest cluster id.  None above the limit.
+    """
+    cents = sorted(centroids)
+    if len(cents) > MAX_FLAT_CENTROIDS:
+        return None
+    ids = [c[0] for c in cents]
+    qx, qy = f"CAST({_quoted(x)} AS BIGINT)", f"CAST({_quoted(y)} AS BIGINT)"
+    dists = "array(" + ", ".join(_distance_sql(qx, qy, c[1], c[2]) for c in cents) + ")"
+    pos = f"array_position({dists}, array_min({dists}))"
+    if ids == list(range(len(ids))):
+        cid = f"CAST({pos} - 1 AS INT)"
+    else:
+        cid = f"element_at(array({', '.join(map(str, ids))}), CAST({pos} AS INT))"
+    return cid, f"array_min({dists})"
+
+
 def nearest(centroids: Sequence[Centroid], x: str = "x", y: str = "y") -> tuple[Column, Column]:
     """``(cluster_id, dist)`` of the nearest centroid; ties to the lowest id.
 
@@ -69,18 +90,11 @@ def nearest(centroids: Sequence[Centroid], x: str = "x", y: str = "y") -> tuple[
     JVM however many centroids there are (the fit builds a new one per step).
     ``array_position`` finds the first minimum, i.e. the lowest cluster id.
     """
+    flat = nearest_sql(centroids, x, y)
+    if flat is not None:
+        return F.expr(flat[0]), F.expr(flat[1])
     cents = sorted(centroids)
     ids = [c[0] for c in cents]
-    qx, qy = f"CAST({_quoted(x)} AS BIGINT)", f"CAST({_quoted(y)} AS BIGINT)"
-    if len(cents) <= MAX_FLAT_CENTROIDS:
-        dists = "array(" + ", ".join(_distance_sql(qx, qy, c[1], c[2]) for c in cents) + ")"
-        best = F.expr(f"array_min({dists})")
-        pos = f"array_position({dists}, array_min({dists}))"
-        if ids == list(range(len(ids))):
-            cid = F.expr(f"CAST({pos} - 1 AS INT)")
-        else:
-            cid = F.expr(f"element_at(array({', '.join(map(str, ids))}), CAST({pos} AS INT))")
-        return cid, best
     cxs = F.lit([c[1] for c in cents]).cast("array<bigint>")
     cys = F.lit([c[2] for c in cents]).cast("array<bigint>")
     init = F.struct(F.lit(None).cast("bigint").alias("d"), F.lit(0).alias("i"))
@@ -210,6 +224,29 @@ def cached_weights(points: DataFrame) -> DataFrame:
     return packed
 
 
+def _step_sums(weighted: DataFrame, view: str | None, centroids: Sequence[Centroid],
+               weight: str) -> dict[int, tuple[int, int, int]]:
+    """``{cluster_id: (n, sum x, sum y)}`` of one assignment, at most k rows.
+
+    With a temp view of the weighted points the whole step is one SQL
+    statement, parsed and analysed once; otherwise the DataFrame form.
+    """
+    flat = nearest_sql(centroids) if view is not None else None
+    if flat is not None:
+        w = f"CAST({_quoted(weight)} AS BIGINT)"
+        rows = weighted.sparkSession.sql(
+            f"SELECT cluster_id, sum(_w) AS n, sum(x * _w) AS sx, sum(y * _w) AS sy "
+            f"FROM (SELECT {flat[0]} AS cluster_id, x, y, {w} AS _w FROM {view}) GROUP BY cluster_id").collect()
+    else:
+        rows = cluster_sums(weighted, centroids, weight).collect()
+    return {int(r["cluster_id"]): (int(r["n"]), int(r["sx"]), int(r["sy"])) for r in rows}
+
+
+def _tdiv(a: int, b: int) -> int:
+    q = abs(a) // abs(b)
+    return q if (a >= 0) == (b > 0) else -q
+
+
 def fit(
     weighted: DataFrame,
     seeds: Sequence[Centroid],
@@ -228,18 +265,23 @@ def fit(
     means = sorted(seeds)
     i = start_iter
     steps: list[Step] = []
-    while True:
-        got = {int(r["cluster_id"]): (int(r["mx"]), int(r["my"]))
-               for r in cluster_means(weighted, means, weight).collect()}
-        new = [(cid, *got.get(cid, (cx, cy))) for cid, cx, cy in means]
-        shifts = [(n[1] - o[1]) ** 2 + (n[2] - o[2]) ** 2 for o, n in zip(means, new)]
-        steps.append(Step(i, means, new, shifts))
-        if on_step is not None:
-            on_step(i, new, sum(shifts))
-        means = new
-        if sum(shifts) < eta or i >= max_iter:
-            break
-        i += 1
+    view = f"kmeans_points_{uuid.uuid4().hex}"
+    weighted.createOrReplaceTempView(view)
+    try:
+        while True:
+            sums = _step_sums(weighted, view, means, weight)
+            new = [(cid, _tdiv(sums[cid][1], sums[cid][0]), _tdiv(sums[cid][2], sums[cid][0]))
+                   if cid in sums else (cid, cx, cy) for cid, cx, cy in means]
+            shifts = [(n[1] - o[1]) ** 2 + (n[2] - o[2]) ** 2 for o, n in zip(means, new)]
+            steps.append(Step(i, means, new, shifts))
+            if on_step is not None:
+                on_step(i, new, sum(shifts))
+            means = new
+            if sum(shifts) < eta or i >= max_iter:
+                break
+            i += 1
+    finally:
+        weighted.sparkSession.catalog.dropTempView(view)
     return KMeansFit(means, steps, eta)
 
 
