@@ -42,13 +42,15 @@ def test_vector_postings_aggregate_by_hash(postings):
     assert "SortAggregate" not in text and "HashAggregate" in text
 
 
-def test_fit_step_is_one_codegen_stage_without_python(spark, small_dir):
-    weighted = km.cached_weights(read_points(spark, small_dir))
+def test_fit_step_reads_the_cached_weights_without_python(spark, small_dir):
+    points = km.cached(read_points(spark, small_dir))
+    weighted = km.cached_weights(points)
+    points.unpersist()
     cents = km.collect_centroids(read_centroids(spark, small_dir, 1))
     text = plan_text(km.cluster_means(weighted, cents))
     weighted.unpersist()
     assert not any(node in text for node in PYTHON_NODES)
-    assert "WholeStageCodegen" in text or "* HashAggregate" in text
+    assert "InMemoryTableScan" in text and "Scan parquet" not in text
 
 
 def test_report_has_no_python_and_gathers_no_lists(spark, small_dir):

@@ -210,17 +210,20 @@ WEIGHTED_ROWS_PER_PARTITION = 250_000
 
 
 def cached_weights(points: DataFrame) -> DataFrame:
-    """:func:`weighted_points`, cached and packed into few partitions.
-
-    The distinct points are bounded by the labels times the score range,
-    whatever the number of questions, so each step of a fit runs a handful
-    of tasks sized by that table instead of the shuffle's partition count.
+    """:func:`weighted_points`, checkpointed, packed into few partitions and cached.
+
+    The checkpoint writes the table to the shared checkpoint folder and cuts
+    its lineage, so the cache survives the caller unpersisting ``points``
+    (Spark drops caches built on an unpersisted one) and a lost executor
+    re-reads the checkpoint instead of rescanning the input.  The distinct
+    points are bounded by the labels times the score range, whatever the
+    number of questions, so each step of a fit runs a handful of tasks sized
+    by that table instead of the shuffle's partition count.
     """
-    weighted = cached(weighted_points(points))
+    weighted = weighted_points(points).checkpoint(eager=True)
     rows = weighted.count()
     packed = cached(weighted.coalesce(max(1, -(-rows // WEIGHTED_ROWS_PER_PARTITION))))
     packed.count()
-    weighted.unpersist()
     return packed
 
 
