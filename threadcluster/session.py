@@ -8,8 +8,11 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: adaptive execution (partition coalescing
 # and skew-join splitting at run time), UTC timestamps, Arrow transfer for the
-# few pandas steps.
+# few pandas steps, and streaming state kept in RocksDB on local disk (one
+# winner per posting id outgrows executor memory on a large feed).
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
