@@ -282,7 +282,10 @@ def cluster_report_small_spread(spark: SparkSession, data_dir: str) -> DataFrame
     points = read_points(spark, data_dir)
     narrow = points.select("id", tdiv(F.col("x"), F.lit(DEFAULT.spread)).alias("x"), "y")
     run = cluster_points(narrow, SMALL_SPREAD)
-    return run.report
+    try:
+        return save(run.report, spark, "cluster_report_small_spread")
+    finally:
+        run.release()
 
 
 def kmeans_reservoir_seeding(spark: SparkSession, data_dir: str, config: ClusterConfig = DEFAULT,
@@ -296,4 +299,8 @@ def kmeans_reservoir_seeding(spark: SparkSession, data_dir: str, config: Cluster
     """
     points = read_points(spark, data_dir)
     seeds = sampling.collect_reservoir_seeds(points, config, seed)
-    return cluster_points(points, config, seeds=seeds).report
+    run = cluster_points(points, config, seeds=seeds)
+    try:
+        return save(run.report, spark, "cluster_report_reservoir")
+    finally:
+        run.release()
