@@ -136,3 +136,17 @@ def test_report_lines_job_writes_the_text_in_line_order(spark, small_dir):
     assert written
     assert written[-1].read_text().splitlines() == lines
     assert lines[0] == "Resulting clusters:" and len(lines) > 3
+
+
+def test_score_histogram_buckets_by_bit_length(spark):
+    from threadcluster.operators.features import score_histogram
+
+    ys = [0, 0, 1, 2, 3, 4, 7, 8, 1023, 1024, 40000]
+    pts = spark.createDataFrame([(i, 50000, y) for i, y in enumerate(ys)] + [(99, 0, 5)], "id bigint, x bigint, y bigint")
+    got = {(r["label"], r["bucket"]): (r["min_score"], r["max_score"], r["n_questions"])
+           for r in score_histogram(pts).collect()}
+    want = Counter(("Java", 0 if y == 0 else y.bit_length()) for y in ys)
+    want[("JavaScript", 3)] += 1
+    assert {k: v[2] for k, v in got.items()} == dict(want)
+    for (_, b), (lo, hi, _) in got.items():
+        assert (lo, hi) == ((0, 0) if b == 0 else (2 ** (b - 1), 2 ** b - 1))

@@ -104,3 +104,22 @@ def point_multiplicity(points: DataFrame) -> DataFrame:
     row per distinct point; partial aggregation builds it on the map side.
     """
     return points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("weight"))
+
+
+def score_histogram(points: DataFrame, config: ClusterConfig = DEFAULT) -> DataFrame:
+    """Points per label and power-of-two score bucket.
+
+    ``label, bucket, min_score, max_score, n_questions``: bucket 0 holds the
+    score 0, bucket ``b >= 1`` the scores ``2^(b-1)`` to ``2^b - 1``.  The
+    bucket is the bit length of the score, exact for any 64-bit value, and
+    the counts are one partial aggregation.
+    """
+    bucket = F.when(F.col("y") <= 0, F.lit(0)).otherwise(F.length(F.bin(F.col("y")))).cast("int")
+    counted = points.groupBy(F.call_function("div", F.col("x"), F.lit(config.spread)).alias("_idx"),
+                             bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n_questions"))
+    one = F.lit(1).cast("bigint")
+    low = F.when(F.col("bucket") == 0, F.lit(0)).otherwise(F.call_function("shiftleft", one, F.col("bucket") - 1))
+    high = F.when(F.col("bucket") == 0, F.lit(0)).otherwise(F.call_function("shiftleft", one, F.col("bucket")) - 1)
+    return counted.select(label_name(F.col("_idx"), config.labels).alias("label"), "bucket",
+                          low.cast("bigint").alias("min_score"), high.cast("bigint").alias("max_score"),
+                          "n_questions")

@@ -113,3 +113,8 @@ def approx_label_high_score_medians(spark: SparkSession, data_dir: str) -> DataF
     points = _labelled_points(spark, data_dir)
     return profile.approx_median(points, ["label"], "y", count_out="n_questions").select(
         "label", F.col("n_questions").cast("bigint"), "approx_median")
+
+
+def label_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answered questions per label and power-of-two band of best answer score."""
+    return features.score_histogram(features.vector_postings(read_postings(spark, data_dir)))
