@@ -121,6 +121,9 @@ def prefix_scan(
         raise ValueError("op must be 'sum' or 'max'")
     spark = df.sparkSession
     slices = slices or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # The input feeds three reads (bounds, local scan, slice totals); the
+    # checkpoint in the shared folder computes it once and cuts its lineage.
+    df = df.checkpoint(eager=True)
     lead = order_cols[0]
     sliced = df.withColumn(SLICE, _slice_of(F.col(lead), slice_bounds(df, lead, slices)))
     scan_groups = [SLICE, *group_cols]
