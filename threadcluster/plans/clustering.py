@@ -43,15 +43,19 @@ class ClusterRun:
 
     def release(self) -> None:
         self.weighted.unpersist()
+        self.points.unpersist()
 
 
 def cluster_points(points: DataFrame, config: ClusterConfig = DEFAULT, expected: int | None = None,
-                   integer_share: bool = False, seeds: list[km.Centroid] | None = None) -> ClusterRun:
+                   integer_share: bool = False, seeds: list[km.Centroid] | None = None,
+                   keep_points: bool = False) -> ClusterRun:
     """Seed, fit and profile ``points`` (``id, x, y``).
 
     ``points`` is cached while seeds and weights are drawn from it; the fit
     and the report run on the distinct points with their multiplicities,
-    which give the same steps and profiles.
+    which give the same steps and profiles.  ``keep_points`` keeps the point
+    cache until :meth:`ClusterRun.release`, for jobs that assign every point
+    afterwards; otherwise it is dropped before the fit.
     """
     points = km.cached(points)
     try:
@@ -59,7 +63,10 @@ def cluster_points(points: DataFrame, config: ClusterConfig = DEFAULT, expected:
             require_row_count(points, expected)
         seeds = seeds if seeds is not None else collect_seeds(points, config)
         weighted = km.cached_weights(points)
-    finally:
+    except Exception:
+        points.unpersist()
+        raise
+    if not keep_points:
         points.unpersist()
     fit = km.fit(weighted, seeds, config.eta, config.max_iter)
     report = cluster_report(assign_weighted(weighted, fit.centroids, "w"), config, integer_share)
@@ -67,10 +74,11 @@ def cluster_points(points: DataFrame, config: ClusterConfig = DEFAULT, expected:
 
 
 def cluster_postings(postings: DataFrame, config: ClusterConfig = DEFAULT, expected: int | None = None,
-                     on_invalid: str = "drop", integer_share: bool = False) -> ClusterRun:
+                     on_invalid: str = "drop", integer_share: bool = False,
+                     keep_points: bool = False) -> ClusterRun:
     """The main job on typed postings."""
     points = vector_postings(postings, config, on_invalid)
-    return cluster_points(points, config, expected, integer_share)
+    return cluster_points(points, config, expected, integer_share, keep_points=keep_points)
 
 
 # Jobs over the tables of a data folder ------------------------------------
@@ -109,7 +117,7 @@ def cluster_report_from_lines(spark, data_dir: str, expected: int | None = None,
 
 def question_clusters(spark, data_dir: str) -> DataFrame:
     """Final cluster of every answered question; written as a table."""
-    run = cluster_postings(read_postings(spark, data_dir))
+    run = cluster_postings(read_postings(spark, data_dir), keep_points=True)
     try:
         return _save(run.assignments().select("id", "x", "y", "cluster_id", "label"), "question_clusters")
     finally:
