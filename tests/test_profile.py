@@ -150,3 +150,13 @@ def test_score_histogram_buckets_by_bit_length(spark):
     assert {k: v[2] for k, v in got.items()} == dict(want)
     for (_, b), (lo, hi, _) in got.items():
         assert (lo, hi) == ((0, 0) if b == 0 else (2 ** (b - 1), 2 ** b - 1))
+
+
+def test_reservoir_seeds_draw_three_real_points_per_label(spark, medium_dir):
+    df = read_points(spark, medium_dir)
+    pts = {(x, y) for _, x, y in _points(spark, medium_dir)}
+    seeds = sampling.collect_reservoir_seeds(df, seed=7)
+    assert [c for c, _, _ in seeds] == list(range(45))
+    assert Counter(x for _, x, _ in seeds) == {50000 * lab: 3 for lab in range(15)}
+    assert all((x, y) in pts for _, x, y in seeds)
+    assert sampling.collect_reservoir_seeds(df, seed=7) == seeds
