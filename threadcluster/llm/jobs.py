@@ -6,10 +6,12 @@ made: hashes in place of long texts and token sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadcluster.llm import byte_bpe, exact_dedup, mixing, neighbours, simhash, token_files
+from threadcluster.llm import (
+    byte_bpe, exact_dedup, language, line_dedup, mixing, neighbours, quality, simhash, token_files, toxicity,
+)
 from threadcluster.llm.rows import read_table
 from threadcluster.session import new_work_dir
 
@@ -73,3 +75,55 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: ``query_id``, ``rank``, ``vec_id`` and ``score``.
     """
     return neighbours.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def _remainder(divisor: int) -> Column:
+    """The fold of a document: the CRC-32 of its id as text, modulo ``divisor``."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document.
+
+    A quarter of the documents is held out from learning.  Per document:
+    ``doc_id``, ``held_out``, ``lang_pred`` and ``score``.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    found = language.identify(docs, *language.learn_prototypes(docs, _remainder(4) != 2))
+    return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from ``labels``.
+
+    A fifth of the documents is held out from learning.  Per document:
+    ``doc_id``, ``held_out``, ``score`` and ``predicted``.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    field = quality.learn_field(docs, read_table(spark, data_dir, "labels"), _remainder(5) != 0)
+    return quality.score_quality(docs, field).select(
+        "doc_id", (_remainder(5) == 0).alias("held_out"), "score",
+        (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from ``labels``.
+
+    A quarter of the documents is held out from learning.  Per document:
+    ``doc_id``, ``held_out``, ``score`` and ``predicted``.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    machine = toxicity.learn_words(docs, read_table(spark, data_dir, "labels"), _remainder(4) != 2)
+    return toxicity.score_toxicity(docs, machine).select(
+        "doc_id", (_remainder(4) == 2).alias("held_out"), "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document less the passages that an earlier one holds already.
+
+    Per document: ``doc_id``, the remaining ``text`` and ``removed_lines``, the
+    numbers of the lines that went.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs)
