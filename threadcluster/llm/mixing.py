@@ -133,9 +133,8 @@ def mix(docs: DataFrame, seed: int = 0, **how) -> DataFrame:
     planned = _planned(docs, plan_mix(docs, seed, **how), seed)
     takes = F.concat(F.array_repeat(F.col("size"), F.col("rounds").cast("int")), F.array("extra"))
     taken = planned.select("row", "size", F.explode(takes).alias("words")).where("words > 0")
-    # the first words with the space between them
-    part = F.regexp_extract("row.text", F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*[^\x20\x09-\x0D]+){"),
-                                                 F.col("words").cast("string"), F.lit("}")), 0)
+    words = F.regexp_extract_all("row.text", F.lit(rf"[\x20\x09-\x0D]*{WORD_PATTERN}"), F.lit(0))
+    part = F.array_join(F.slice(words, F.lit(1), F.col("words").cast("int")), "")
     text = F.when(F.col("words") == F.col("size"), F.col("row.text")).otherwise(part)
     row = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
