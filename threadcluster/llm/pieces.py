@@ -19,6 +19,11 @@ def tokenizer_file(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def split_pieces(text: str) -> list[str]:
+    """The pieces of a text, in order; joined they give the text again."""
+    return _PIECES.findall(text)
+
+
 class PieceEncoder:
     """Encodes texts by looking up pieces that were encoded before.
 
@@ -35,7 +40,7 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         out = []
         for start in range(0, len(texts), 512):
-            split = [_PIECES.findall(t) for t in texts[start:start + 512]]
+            split = [split_pieces(t) for t in texts[start:start + 512]]
             if len(self._known) > self._capacity:
                 self._known = {}
             new = list(set().union(*split).difference(self._known))

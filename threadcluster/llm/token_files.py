@@ -11,6 +11,7 @@ the id itself, is found in constant time.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,11 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from threadcluster.llm.pieces import PieceEncoder, tokenizer_file
+from threadcluster.llm.pieces import split_pieces, tokenizer_file
 from threadcluster.llm.rows import text_or_empty
 
 END_ID = 2
 SEGMENT_TOKENS = 1 << 20
+CACHED_PIECES = 1_000_000  # a worker process remembers so many, then starts afresh
 _RUN = 512  # bits for each entry of a rank directory
 
 _LEVEL = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
@@ -76,19 +78,32 @@ def unpack(levels: list) -> np.ndarray:
     return np.zeros(0, "<u4") if values is None else values
 
 
-@lru_cache(maxsize=2)
-def _encoder(path: str) -> PieceEncoder:
-    """One encoder for each worker process and tokenizer file."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-    from tokenizers import Tokenizer
+class KnownPieces(dict):
+    """Pieces of text and their ids as little-endian 32-bit integers; a new piece is encoded when first asked for."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    def __missing__(self, piece: str) -> bytes:
+        ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
+        self[piece] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
 
-    def encode_new(pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    def encode(self, text: str) -> bytes:
+        if len(self) > CACHED_PIECES:
+            self.clear()
+        return b"".join(map(self.__getitem__, split_pieces(text)))
 
-    return PieceEncoder(encode_new)
+
+@lru_cache(maxsize=2)
+def _encoder(path: str) -> KnownPieces:
+    """One encoder for each worker process and tokenizer file."""
+    return KnownPieces(path)
 
 
 def write_token_ids(docs: DataFrame, path: str, tokenizer_dir: str | None = None,
@@ -110,7 +125,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_dir: str | None = None
             texts = batch["text"]
             for row in range(0, len(texts), 512):
                 held += batch["doc_id"][row:row + 512].to_pylist()
-                ids += [e + end for e in encoder.encode(texts[row:row + 512].to_pylist())]
+                ids += [encoder.encode(t) + end for t in texts[row:row + 512].to_pylist()]
                 size = sum(map(len, ids)) // 4
                 if size >= SEGMENT_TOKENS:
                     yield _segment(part, segment, start, held, ids)
