@@ -86,3 +86,15 @@ def test_ingest_quarantine_ends_at_batch_rejects(spark, small_dir, tmp_path):
     streaming.stream_ingest_lines(spark, str(live), work_dir=str(work))
     rejects = spark.read.parquet(str(work / "rejects")).select("line", "reason")
     assert spark_rows(rejects) == spark_rows(lines.parse_rejects(spark, small_dir))
+
+
+def test_stream_reads_a_table_of_part_files(spark, small_dir, tmp_path):
+    from threadcluster.streaming.sources import table_stream
+
+    lines = spark.read.parquet(f"{small_dir}/posting_lines.parquet")
+    lines.repartition(3).write.parquet(str(tmp_path / "posting_lines.parquet"))
+    query = (table_stream(spark, str(tmp_path), "posting_lines", lines.schema).writeStream.format("memory")
+             .queryName("part_file_lines").option("checkpointLocation", str(tmp_path / "state"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.table("part_file_lines").count() == lines.count()

@@ -76,7 +76,7 @@ def test_strict_vector_postings_fail_on_parentless_answer(postings):
 def test_anti_joins(postings, max_hot):
     orphans = Counter(tuple(r) for r in threads.orphan_answers(postings, salts=4, max_hot=max_hot).collect())
     assert orphans == Counter({(303, 999, 8): 1})
-    unanswered = Counter(tuple(r) for r in threads.unanswered_questions(postings, salts=4, max_hot=max_hot).collect())
+    unanswered = Counter(tuple(r) for r in threads.unanswered_questions(postings).collect())
     assert unanswered == Counter({(4, 2, "Ruby"): 1})
 
 

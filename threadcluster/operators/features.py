@@ -65,10 +65,10 @@ def check_row_count(points: DataFrame, expected: int | None = None) -> DataFrame
 def require_row_count(points: DataFrame, expected: int | None) -> DataFrame:
     """Run :func:`check_row_count` and fail the job unless ok."""
     checked = check_row_count(points, expected)
-    row = checked.collect()[0]
+    row = checked.first()
     if not row["ok"]:
         raise ValueError(f"incorrect number of points: {row['actual']}, expected {row['expected']}")
-    return checked
+    return points.sparkSession.createDataFrame([row], checked.schema)
 
 
 def label_point_counts(points: DataFrame, config: ClusterConfig = DEFAULT) -> DataFrame:

@@ -31,16 +31,11 @@ Centroid = tuple[int, int, int]  # (cluster_id, cx, cy)
 # code generation compiles; above it a higher-order function loops over
 # literal arrays, which scales to any k at a lower speed per point.
 MAX_FLAT_CENTROIDS = 256
-# Largest centroid table fetched to the driver to build the plan.
-MAX_CENTROIDS = 1_000_000
 
 
-def collect_centroids(centroids: DataFrame, limit: int = MAX_CENTROIDS) -> list[Centroid]:
+def collect_centroids(centroids: DataFrame) -> list[Centroid]:
     """Centroids ``(cluster_id, cx, cy)`` in id order; copies of an id count once."""
-    rows = (centroids.select("cluster_id", "cx", "cy").distinct()
-            .orderBy("cluster_id").limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} centroids")
+    rows = centroids.select("cluster_id", "cx", "cy").distinct().orderBy("cluster_id").collect()
     out: dict[int, Centroid] = {}
     for r in rows:
         cid = int(r["cluster_id"])

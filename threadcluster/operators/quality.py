@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from threadcluster.config import LABELS
 from threadcluster.functions.labels import label_index
-from threadcluster.operators import skew
 from threadcluster.operators.threads import answered_ids, answers, questions
 
 NO_TAG = "no_tag"
@@ -39,18 +38,13 @@ def duplicate_question_ids(postings: DataFrame) -> DataFrame:
     ).where(F.col("n_rows") >= 2))
 
 
-def unlisted_tag_counts(postings: DataFrame, labels=LABELS, salts: int | None = None,
-                        max_hot: int = skew.DEFAULT_MAX_HOT) -> DataFrame:
+def unlisted_tag_counts(postings: DataFrame, labels=LABELS) -> DataFrame:
     """Question tags that are not exactly a label: rows, and rows on answered ids."""
     unlisted = questions(postings).where(
         F.col("tags").isNotNull() & label_index(F.col("tags"), labels).isNull()).select("id", "tags")
-    weighted = skew.collapse_copies(unlisted, ["id", "tags"])
-    flagged = skew.salted_join(
-        weighted, answered_ids(postings).withColumn("_answered", F.lit(True)), "id", "question_id",
-        "left", big_content=["id", "tags", skew.PIECE], salts=salts, max_hot=max_hot)
-    answered_w = F.when(F.col("_answered"), F.col(skew.WEIGHT)).otherwise(F.lit(0))
+    flagged = unlisted.join(answered_ids(postings), F.col("id") == F.col("question_id"), "left")
     return flagged.groupBy("tags").agg(
-        F.sum(skew.WEIGHT).alias("n_rows"), F.sum(answered_w).cast("bigint").alias("n_answered"))
+        F.count(F.lit(1)).alias("n_rows"), F.count("question_id").alias("n_answered"))
 
 
 def invalid_answered_questions(postings: DataFrame, labels=LABELS) -> DataFrame:

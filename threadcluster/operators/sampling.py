@@ -15,8 +15,9 @@ from threadcluster.config import DEFAULT, ClusterConfig
 from threadcluster.functions.hashing import seeded_hash
 
 
-def _too_small(message: str):
-    return F.raise_error(F.lit(message))
+def _enough(got, wanted: int, message: str):
+    """A filter that keeps every row, or fails the job; unlike a column it is never pruned."""
+    return F.when(got >= wanted, F.lit(True)).otherwise(F.raise_error(F.lit(message)).cast("boolean"))
 
 
 def sample_stratified(points: DataFrame, n: int = 3, seed: int = 42, strata: str = "x") -> DataFrame:
@@ -28,10 +29,9 @@ def sample_stratified(points: DataFrame, n: int = 3, seed: int = 42, strata: str
     ranked = points.withColumn("_h", seeded_hash(F.col("id"), seed)).withColumn(
         "sample_rank", F.row_number().over(Window.partitionBy(strata).orderBy("_h", "id")))
     sample = ranked.where(F.col("sample_rank") <= n)
-    got = F.max("sample_rank").over(Window.partitionBy(strata))
-    rank = F.when(got >= n, F.col("sample_rank")).otherwise(
-        _too_small(f"a stratum has fewer than {n} rows to sample"))
-    return sample.select("id", "x", "y", rank.cast("int").alias("sample_rank"))
+    counted = sample.withColumn("_got", F.max("sample_rank").over(Window.partitionBy(strata)))
+    return (counted.where(_enough(F.col("_got"), n, f"a stratum has fewer than {n} rows to sample"))
+            .select("id", "x", "y", F.col("sample_rank").cast("int").alias("sample_rank")))
 
 
 def sample_uniform(points: DataFrame, k: int = 45, seed: int = 42) -> DataFrame:
@@ -42,10 +42,10 @@ def sample_uniform(points: DataFrame, k: int = 45, seed: int = 42) -> DataFrame:
     """
     top = points.withColumn("_h", seeded_hash(F.col("id"), seed)).orderBy("_h", "id").limit(k)
     order = Window.orderBy("_h", "id")
-    got = F.count(F.lit(1)).over(Window.partitionBy())
-    rank = F.when(got >= k, F.row_number().over(order)).otherwise(
-        _too_small(f"fewer than {k} rows to sample"))
-    return top.select("id", "x", "y", rank.cast("int").alias("sample_rank"))
+    ranked = (top.withColumn("_got", F.count(F.lit(1)).over(Window.partitionBy()))
+              .withColumn("sample_rank", F.row_number().over(order).cast("int")))
+    return (ranked.where(_enough(F.col("_got"), k, f"fewer than {k} rows to sample"))
+            .select("id", "x", "y", "sample_rank"))
 
 
 def _check_k(config: ClusterConfig) -> int:

@@ -199,10 +199,10 @@ def orphan_answers(postings: DataFrame, salts: int | None = None,
     return skew.expand_copies(orphans)
 
 
-def unanswered_questions(postings: DataFrame, salts: int | None = None,
-                         max_hot: int = skew.DEFAULT_MAX_HOT) -> DataFrame:
-    """Question rows whose id no answer names; repeated rows kept."""
-    q = skew.collapse_copies(questions(postings).select("id", "score", "tags"), ["id", "score", "tags"])
-    kept = skew.salted_join(q, answered_ids(postings), "id", "question_id", "left_anti",
-                            big_content=["id", "score", "tags", skew.PIECE], salts=salts, max_hot=max_hot)
-    return skew.expand_copies(kept)
+def unanswered_questions(postings: DataFrame) -> DataFrame:
+    """Question rows whose id no answer names; repeated rows kept.
+
+    Question ids are nearly unique, so a plain join to the distinct answered ids is even.
+    """
+    q = questions(postings).select("id", "score", "tags")
+    return q.join(answered_ids(postings), F.col("id") == F.col("question_id"), "left_anti")

@@ -16,7 +16,7 @@ from threadcluster.operators import changes, threads
 from threadcluster.session import new_work_dir
 from threadcluster.sources.tables import read_post_versions, read_postings, write_table
 
-DEFAULT_AS_OF = dt.datetime(2026, 4, 1, 0, 0, 0)
+DEFAULT_AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 
 def save(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:

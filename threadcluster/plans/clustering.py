@@ -131,9 +131,10 @@ def report_consistency_check(spark, data_dir: str, config: ClusterConfig = DEFAU
     ``clusters`` the report rows; ok also needs every share in (0, 100] and
     every median within the score range.
     """
-    run = cluster_postings(read_postings(spark, data_dir), config)
+    run = cluster_postings(read_postings(spark, data_dir), config, keep_points=True)
     try:
-        stats = run.weighted.agg(F.sum("w").alias("points"), F.max("y").alias("max_y"))
+        # The points themselves, not the weights that the report was made from.
+        stats = run.points.agg(F.count(F.lit(1)).alias("points"), F.max("y").alias("max_y"))
         rep = run.report.agg(
             F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("reported"),
             F.count(F.lit(1)).alias("clusters"),
