@@ -86,7 +86,7 @@ def word_norms(words: list[str]) -> np.ndarray:
 
 
 def similarity_bounds(words: list[str], highest: np.ndarray) -> np.ndarray:
-    """No landmark is more similar to a word than this; ``highest`` is the row maximum of their tables."""
+    """No landmark is more similar to a word than this; ``highest`` comes from :meth:`Landmarks.highest`."""
     out, squares = np.zeros(len(words)), np.zeros(len(words))
     for owner, triple, weight in _triples(words):
         out += weight * np.bincount(owner, highest[triple], len(words))
@@ -94,30 +94,41 @@ def similarity_bounds(words: list[str], highest: np.ndarray) -> np.ndarray:
     return out / np.sqrt(np.maximum(squares, _SHORT))
 
 
-def kernel_values(words: list[str], tables: np.ndarray) -> np.ndarray:
-    """The kernel of each word with each landmark of :func:`kernel_tables`."""
-    used = np.flatnonzero(tables.any(1))
-    place = np.full(len(tables), len(used))
-    place[used] = np.arange(len(used))
-    small, out = tables[used].astype(np.float32), []
+@dataclass
+class Landmarks:
+    """The weighted triples of some words over their norms, without the many triples that none has."""
+
+    place: np.ndarray   # triple to row of ``values``; beyond the last if no landmark has it
+    values: np.ndarray  # triple, landmark
+
+    @classmethod
+    def of(cls, words: list[str]) -> Landmarks:
+        values = np.zeros((_LETTERS ** 3, len(words)), np.float32)
+        for owner, triple, weight in _triples(words):
+            np.add.at(values, (triple, owner), weight)
+        used = np.flatnonzero(values.any(1))
+        place = np.full(len(values), len(used), np.int32)
+        place[used] = np.arange(len(used))
+        return cls(place, values[used] / word_norms(words).astype(np.float32))
+
+    def highest(self, first: int) -> np.ndarray:
+        """Per triple its largest weight in the ``first`` landmarks."""
+        return np.append(self.values[:, :first].max(1, initial=0), 0)[self.place]
+
+
+def kernel_values(words: list[str], landmarks: Landmarks) -> np.ndarray:
+    """The kernel of each word with each landmark."""
+    place, used, out = landmarks.place, landmarks.values, []
     for start in range(0, len(words), 1000):
         part = words[start:start + 1000]
         dense = np.zeros(len(part) * (len(used) + 1))
         for owner, triple, weight in _triples(part):
             np.add.at(dense, owner * (len(used) + 1) + place[triple], weight)
         dense = dense.reshape(len(part), -1)[:, :-1].astype(np.float32)
-        out.append(dense @ small / word_norms(part)[:, None])
+        out.append(dense @ used / word_norms(part)[:, None])
     return np.concatenate(out).astype(float)
 
 
-def kernel_tables(landmarks: list[str]) -> np.ndarray:
-    """A column for each landmark: its weighted triples over its norm."""
-    tables = np.zeros((_LETTERS ** 3, len(landmarks)))
-    for owner, triple, weight in _triples(landmarks):
-        np.add.at(tables, (triple, owner), weight)
-    return tables / word_norms(landmarks)
-
-
 def split_words(text: str) -> set[str]:
     """The distinct lower-case words of a text, spelt-out ones joined."""
     low = text.lower()
@@ -129,7 +140,7 @@ class ToxicWords:
     """A trained machine, and the scale of its probability."""
 
     toxic: int                # the first so many landmarks are toxic
-    tables: np.ndarray        # triple, landmark
+    landmarks: Landmarks
     weights: np.ndarray       # landmark
     bias: float
     slope: float = 1.0
@@ -140,9 +151,9 @@ class ToxicWords:
         """The decision value of each word; the bias for words unlike all toxic landmarks."""
         out = np.full(len(words), self.bias)
         if self.toxic:
-            near = np.flatnonzero(similarity_bounds(words, self.tables[:, :self.toxic].max(1)) >= LIKE)
+            near = np.flatnonzero(similarity_bounds(words, self.landmarks.highest(self.toxic)) >= LIKE)
             if len(near):
-                values = kernel_values([words[n] for n in near.tolist()], self.tables)
+                values = kernel_values([words[n] for n in near.tolist()], self.landmarks)
                 like = values[:, :self.toxic].max(1) >= LIKE
                 out[near[like]] += values[like] ** POWER @ self.weights
         return out
@@ -166,21 +177,21 @@ def fit_machine(toxic: dict[str, float], clean: dict[str, float], steps: int = 1
     ``toxic`` and ``clean`` give words and how many texts have them.  Landmarks
     are the first toxic and the last clean words.
     """
-    landmarks = [*[*toxic][:LANDMARKS], *[*clean][-LANDMARKS:]]
+    chosen = [*[*toxic][:LANDMARKS], *[*clean][-LANDMARKS:]]
     words = [*toxic, *clean]
     sign = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
     weight = np.concatenate([np.sqrt([*d.values()]) / np.sqrt([*d.values()]).sum() for d in (toxic, clean)])
-    tables = kernel_tables(landmarks)
-    values, vectors = np.linalg.eigh(kernel_values(landmarks, tables) ** POWER + 1e-2 * np.eye(len(landmarks)))
+    landmarks = Landmarks.of(chosen)
+    values, vectors = np.linalg.eigh(kernel_values(chosen, landmarks) ** POWER + 1e-2 * np.eye(len(chosen)))
     whiten = vectors / np.sqrt(np.maximum(values, 1e-2)) @ vectors.T
-    features = np.column_stack([kernel_values(words, tables) ** POWER @ whiten, np.ones(len(words))])
+    features = np.column_stack([kernel_values(words, landmarks) ** POWER @ whiten, np.ones(len(words))])
     machine = ahead = np.zeros(features.shape[1])
     rate = 1 / (np.linalg.norm(features.T @ (features * weight[:, None]), 2) + 1e-4)
     for step in range(steps):
         short = np.maximum(0, 1 - sign * (features @ ahead))
         last, machine = machine, ahead + rate * (features.T @ (weight * sign * short) - 1e-4 * ahead)
         ahead = machine + step / (step + 3) * (machine - last)
-    return ToxicWords(min(len(toxic), LANDMARKS), tables, whiten @ machine[:-1], float(machine[-1]))
+    return ToxicWords(min(len(toxic), LANDMARKS), landmarks, whiten @ machine[:-1], float(machine[-1]))
 
 
 def learn_words(docs: DataFrame, labels: DataFrame, learn_from: Column, seed: int = 0) -> ToxicWords:
@@ -204,7 +215,7 @@ def learn_words(docs: DataFrame, labels: DataFrame, learn_from: Column, seed: in
     clean = found.where((F.col("good") > 0) & ~_enriched(bad, good)).select("word", "good")
     plain = clean.orderBy(F.xxhash64(F.lit(seed), "word"), "word").limit(CLEAN_WORDS).toPandas()
     if telling.empty or plain.empty:
-        return ToxicWords(0, np.zeros((0, 0)), np.zeros(0), -1.0)
+        return ToxicWords(0, Landmarks.of([]), np.zeros(0), -1.0)
     negative = dict(zip(plain["word"], plain["good"]))
     for _ in range(MINING_ROUNDS + 1):
         machine = fit_machine(dict(zip(telling["word"], telling["bad"])), negative)
