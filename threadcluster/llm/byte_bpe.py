@@ -30,6 +30,7 @@ NO_RANK = np.int32(2**31 - 1)
 # Longer pieces merge one by one from a heap: a matrix row takes a round for
 # each merge, which is too slow for a piece of many thousand bytes.
 MATRIX_BYTES = 256
+BATCH_ROWS = 512  # encoded or decoded together
 
 
 class PairTable:
@@ -85,12 +86,14 @@ class Vocabulary:
         self.pairs = PairTable(ranks)
         self._split = regex.compile(SPLIT_PATTERN)
 
-    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+    def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         """Each piece's ids as little-endian 32-bit integers."""
-        parts = [self._split.findall(p) for p in pieces]
-        distinct = list(set().union(*parts))
-        ids = dict(zip(distinct, self.encode_parts([p.encode() for p in distinct])))
-        return [b"".join(map(ids.__getitem__, p)) for p in parts]
+        # The pattern leaves a word of plain letters whole, with or without a space before it.
+        split = {p: [part.encode() for part in self._split.findall(p.decode())]
+                 for p in pieces if not p.removeprefix(b" ").isalpha()}
+        distinct = list(set(pieces).difference(split).union(*split.values()))
+        ids = dict(zip(distinct, self.encode_parts(distinct)))
+        return [b"".join(map(ids.__getitem__, split[p])) if p in split else ids[p] for p in pieces]
 
     def encode_parts(self, parts: list[bytes]) -> list[bytes]:
         """The same for parts that the pattern does not split any further."""
@@ -184,13 +187,11 @@ def encode_texts(docs: DataFrame, tokenizer_dir: str | None = None,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, encoder = _vocabulary(tokenizer_file(tokenizer_dir, tokenizer_name))
         for batch in batches:
-            for start in range(0, len(batch), 512):
-                part = batch.slice(start, 512)
-                ids = encoder.encode([t or "" for t in part["text"].to_pylist()])
-                ends = np.cumsum([0] + [len(i) // 4 for i in ids])
-                values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
+            for start in range(0, len(batch), BATCH_ROWS):
+                part = batch.slice(start, BATCH_ROWS)
+                ids, ends = encoder.encode(part["text"])
                 yield pa.RecordBatch.from_arrays(
-                    [*(part[c] for c in others), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)],
+                    [*(part[c] for c in others), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))],
                     [*others, "token_ids"])
 
     others = [c for c in docs.columns if c not in ("text", "token_ids")]
@@ -204,11 +205,16 @@ def decode_tokens(encoded: DataFrame, tokenizer_dir: str | None = None,
     """``encoded`` with the bytes that its ``token_ids`` stand for, as ``decoded`` (binary)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, _ = _vocabulary(tokenizer_file(tokenizer_dir, tokenizer_name))
-        token = vocabulary.tokens.__getitem__
+        tokens = pa.array(vocabulary.tokens, pa.large_binary())
         for batch in batches:
-            texts = [b"".join(map(token, ids.as_py() or ())) for ids in batch["token_ids"]]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                             [*batch.schema.names, "decoded"])
+            for start in range(0, len(batch), BATCH_ROWS):
+                part = batch.slice(start, BATCH_ROWS)
+                _, ends, data = tokens.take(part["token_ids"].flatten()).buffers()
+                counts = part["token_ids"].value_lengths().fill_null(0).to_numpy()
+                # The bytes of all tokens lie in order already, so a text is a stretch of them.
+                ends = np.frombuffer(ends, np.int64)[np.append(0, np.cumsum(counts))].astype(np.int32)
+                texts = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(ends), data])
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, "decoded"])
 
     rows = encoded.drop("decoded")
     return rows.mapInArrow(run, rows.withColumn("decoded", F.lit(b"")).schema)

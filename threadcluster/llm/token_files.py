@@ -15,6 +15,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from threadcluster.llm.pieces import split_pieces, tokenizer_file
+from threadcluster.llm.pieces import PieceEncoder, tokenizer_file
 from threadcluster.llm.rows import text_or_empty
 
 END_ID = 2
@@ -78,32 +79,20 @@ def unpack(levels: list) -> np.ndarray:
     return np.zeros(0, "<u4") if values is None else values
 
 
-class KnownPieces(dict):
-    """Pieces of text and their ids as little-endian 32-bit integers; a new piece is encoded when first asked for."""
-
-    def __init__(self, path: str):
-        super().__init__()
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
-        self[piece] = packed = struct.pack(f"<{len(ids)}I", *ids)
-        return packed
+@lru_cache(maxsize=2)
+def _encoder(path: str) -> PieceEncoder:
+    """One encoder for each worker process and tokenizer file."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
+    from tokenizers import Tokenizer
 
-    def encode(self, text: str) -> bytes:
-        if len(self) > CACHED_PIECES:
-            self.clear()
-        return b"".join(map(self.__getitem__, split_pieces(text)))
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
 
+    def encode_new(pieces: list[bytes]) -> list[bytes]:
+        each = (tokenizer.encode(p.decode(), add_special_tokens=False).ids for p in pieces)
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in each]
 
-@lru_cache(maxsize=2)
-def _encoder(path: str) -> KnownPieces:
-    """One encoder for each worker process and tokenizer file."""
-    return KnownPieces(path)
+    return PieceEncoder(encode_new, CACHED_PIECES)
 
 
 def write_token_ids(docs: DataFrame, path: str, tokenizer_dir: str | None = None,
@@ -125,7 +114,8 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_dir: str | None = None
             texts = batch["text"]
             for row in range(0, len(texts), 512):
                 held += batch["doc_id"][row:row + 512].to_pylist()
-                ids += [encoder.encode(t) + end for t in texts[row:row + 512].to_pylist()]
+                found, ends = encoder.encode(texts[row:row + 512])
+                ids += [found[a:b].tobytes() + end for a, b in pairwise(ends.tolist())]
                 size = sum(map(len, ids)) // 4
                 if size >= SEGMENT_TOKENS:
                     yield _segment(part, segment, start, held, ids)
