@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import spark_rows
 from threadcluster.operators import changes, threads
+from threadcluster.operators.scan import SLICE, slice_rows
 
 POSTINGS = "posting_type int, id bigint, accepted_answer bigint, parent_id bigint, score int, tags string"
 VERSIONS = ("change_id bigint, id bigint, posting_type int, accepted_answer bigint, parent_id bigint, score int, "
@@ -75,3 +77,24 @@ def test_rescore_matches_scoring_from_scratch(spark, base, feed):
     merged = changes.rescore(scored, base, after, feed.select("id"))
     assert spark_rows(merged) == spark_rows(threads.scored_postings(after))
     assert {r["id"] for r in merged.collect()} == {1, 3}    # question 2 lost its only answer
+
+
+def test_late_changes_of_one_arrival_time_spread_over_slices(spark):
+    """Made-up feed that arrives at a single moment; only the change ids order it."""
+    rows = [(n, n, 2, None, 1, 0, None, False, t(1 + n * 7 % 20), t(25)) for n in range(200)]
+    feed = spark.createDataFrame(rows, VERSIONS)
+    assert slice_rows(feed, ["arrived_at", "change_id"], 8).select(SLICE).distinct().count() > 4
+    late, top = {}, None
+    for change_id, *_, changed_at, _ in rows:
+        if top and changed_at < top - dt.timedelta(hours=1):
+            late[change_id] = (top - dt.timedelta(hours=1) - changed_at) // dt.timedelta(microseconds=1)
+        top = max(top or changed_at, changed_at)
+    assert {r["change_id"]: r["behind_us"] for r in changes.late_post_versions(feed).collect()} == late
+
+
+@pytest.mark.parametrize("moment", [t(1), t(2), t(4, 12), t(5), t(9)])
+def test_history_at_a_moment_is_the_snapshot_of_then(base, feed, moment):
+    history = changes.postings_history(base, feed)
+    held = history.where((F.col("valid_from").isNull() | (F.col("valid_from") <= F.lit(moment)))
+                         & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(moment))))
+    assert spark_rows(held.drop("valid_from", "valid_to")) == spark_rows(changes.postings_as_of(base, feed, moment))

@@ -12,7 +12,7 @@ from tests.rows import spark_rows
 from threadcluster.config import LABELS
 from threadcluster.operators import sampling
 from threadcluster.plans import clustering, points as point_jobs, postings as posting_jobs
-from threadcluster.sources.tables import read_points
+from threadcluster.sources.tables import read_points, read_postings
 
 
 def _report_from(points, centroids, x_label):
@@ -91,3 +91,12 @@ def test_current_report_uses_merged_snapshot(spark, small_dir):
     from threadcluster.plans import changes as change_jobs
     want = clustering.cluster_postings(change_jobs.upsert_post_versions(spark, small_dir)).report
     assert spark_rows(clustering.cluster_report_current(spark, small_dir)) == spark_rows(want)
+
+
+def test_drift_is_the_move_between_two_fits(spark, small_dir):
+    moved = clustering.cluster_drift(spark, small_dir).collect()
+    base = clustering.cluster_postings(read_postings(spark, small_dir))
+    base.release()
+    assert sorted((r["base_cx"], r["base_cy"]) for r in moved) == sorted((x, y) for _, x, y in base.fit.centroids)
+    assert [r["shift"] for r in moved] == [
+        (r["cx"] - r["base_cx"]) ** 2 + (r["cy"] - r["base_cy"]) ** 2 for r in moved]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from threadcluster.plans.lines import load_postings_from_text
 from threadcluster.sources import lines as line_parser
 
 # Made-up dump lines for the test, each with the outcome it must get.
@@ -80,3 +81,11 @@ def test_single_pass_ingest_of_clean_lines_has_empty_quarantine(spark, tmp_path)
     raw = spark.createDataFrame([("1,1,,,0,Java",), ("2,2,,1,3",)], "value string")
     postings, rejects = line_parser.ingest_lines(raw, str(tmp_path / "parsed"), on_invalid="error")
     assert postings.count() == 2 and rejects.count() == 0
+
+
+def test_text_dump_loads_like_its_lines(spark, tmp_path):
+    """Made-up lines with all three kinds of line end."""
+    (tmp_path / "dump.txt").write_bytes(b"1,1,,,5,Java\n2,2,,1,3\r\nbad\r2,3,,1,4,\n\n2,2,,1,3\n")
+    got = load_postings_from_text(spark, str(tmp_path / "dump.txt"))
+    assert sorted((r["id"], r["score"], r["tags"]) for r in got.collect()) == [
+        (1, 5, "Java"), (2, 3, None), (2, 3, None), (3, 4, None)]

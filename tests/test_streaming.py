@@ -8,13 +8,14 @@ nothing lost and nothing applied twice.
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.rows import spark_rows
-from threadcluster import streaming
+from threadcluster import schemas, streaming
 from threadcluster.plans import changes, lines, points
 
 
@@ -98,3 +99,14 @@ def test_stream_reads_a_table_of_part_files(spark, small_dir, tmp_path):
              .trigger(availableNow=True).start())
     query.awaitTermination()
     assert spark.table("part_file_lines").count() == lines.count()
+
+
+def test_scores_are_empty_after_every_answer_is_deleted(spark, tmp_path):
+    """A made-up feed: one answered question whose only answer is deleted in a later batch."""
+    made, gone = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    question = (1, 1, 1, None, None, 5, "Java", False, made, made)
+    answer = (2, 10, 2, None, 1, 3, None, False, made, made)
+    for number, rows in enumerate([[question, answer], [(3, 10, 2, None, 1, 3, None, True, gone, gone)]]):
+        spark.createDataFrame(rows, schemas.POST_VERSIONS).write.parquet(f"{tmp_path}/post_versions-{number}.parquet")
+        scores = streaming.stream_scored_postings(spark, str(tmp_path))  # continues in the job's own folder
+        assert scores.count() == 1 - number

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from threadcluster.operators import threads
 from threadcluster.operators.scan import prefix_scan
@@ -112,3 +112,20 @@ def rescore(scored: DataFrame, before: DataFrame, after: DataFrame, changed_ids:
     recomputed = threads.scored_postings(q.unionByName(a))
     kept = scored.join(affected, scored["id"] == affected["question_id"], "left_anti")
     return kept.select("id", "tags", "high_score").unionByName(recomputed)
+
+
+def postings_history(base: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every state of every posting with the period in which it held.
+
+    ``valid_from`` is null for the base rows and ``valid_to`` for states that
+    still hold.  A deletion ends a state and gives none, and a change that is
+    replaced at its own moment never held.
+    """
+    following = Window.partitionBy("id").orderBy("changed_at", "change_id")
+    held = (dedup_post_versions(versions).withColumn("valid_to", F.lead("changed_at").over(following))
+            .where(~F.col("deleted") & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("changed_at"))))
+            .select(*POSTING_COLUMNS, F.col("changed_at").alias("valid_from"), "valid_to"))
+    first = versions.groupBy(F.col("id").alias("changed_id")).agg(F.min("changed_at").alias("valid_to"))
+    before = base.join(first, F.col("id") == F.col("changed_id"), "left").select(
+        *POSTING_COLUMNS, F.lit(None).cast("timestamp").alias("valid_from"), "valid_to")
+    return before.unionByName(held)

@@ -3,11 +3,14 @@ aborts on, and the dirt that makes them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+import string
+
+from pyspark.sql import Column, DataFrame, functions as F
 
 from threadcluster.config import LABELS
 from threadcluster.functions.labels import label_index
-from threadcluster.operators.threads import answered_ids, answers, questions
+from threadcluster.operators.threads import QUESTION, answered_ids, answers, questions
+from threadcluster.schemas import POSTING_COLUMNS
 
 NO_TAG = "no_tag"
 UNLISTED_TAG = "unlisted_tag"
@@ -58,3 +61,48 @@ def invalid_answered_questions(postings: DataFrame, labels=LABELS) -> DataFrame:
     joined = bad.join(counts, bad["id"] == counts["parent_id"], "inner")
     reason = F.when(F.col("tags").isNull(), F.lit(NO_TAG)).otherwise(F.lit(UNLISTED_TAG))
     return joined.select("id", "tags", reason.alias("reason"), "n_answers")
+
+
+def accepted_answer_summary(postings: DataFrame) -> DataFrame:
+    """Per label: how often the accepted answer is also the best-scored one.
+
+    Columns: ``label``, ``n_accepted`` (questions that accept an answer),
+    ``n_missing`` (their accepted answer is not among the thread's answers),
+    ``n_best`` (it has the thread's highest score) and ``best_pct``, of those
+    not missing.  Answers are aggregated before the joins, so a hot thread
+    travels as one row per answer at most.
+    """
+    asked = (questions(postings).where(F.col("accepted_answer").isNotNull() & F.col("tags").isin(*LABELS))
+             .select("id", "tags", "accepted_answer").distinct())
+    answered = (answers(postings).groupBy(F.col("parent_id").alias("of_question"), F.col("id").alias("answer_id"))
+                .agg(F.max("score").alias("own_score")))
+    best = answers(postings).groupBy(F.col("parent_id").alias("of_thread")).agg(F.max("score").alias("best_score"))
+    accepted = (F.col("id") == F.col("of_question")) & (F.col("accepted_answer") == F.col("answer_id"))
+    found = (asked.join(answered, accepted, "left")
+             .join(best, F.col("id") == F.col("of_thread"), "left"))
+    n_missing, n_best = F.count_if(F.col("answer_id").isNull()), F.count_if(F.col("own_score") == F.col("best_score"))
+    counts = found.groupBy(F.col("tags").alias("label")).agg(
+        F.count("*").alias("n_accepted"), n_missing.alias("n_missing"), n_best.alias("n_best"))
+    present = F.nullif(F.col("n_accepted") - F.col("n_missing"), F.lit(0))
+    return counts.withColumn("best_pct", F.lit(100.0) * F.col("n_best") / present)
+
+
+def repair_tags(postings: DataFrame) -> DataFrame:
+    """``postings`` with question tags brought to the label they name, if any.
+
+    A tag string ``<a><b>`` holds several names, any other string is one name.
+    A name matches a label apart from white space at its ends and the case of
+    A to Z; of several matches the label listed first counts.
+    """
+    tags = F.col("tags")
+    inner = F.substring(tags, F.lit(2), F.length(tags) - 2)
+    bracketed = tags.startswith("<") & tags.endswith(">")
+    names = F.when(bracketed, F.split(inner, "><", -1)).otherwise(F.array(tags))
+    folded = F.transform(names, lambda name: _lower_ascii(F.btrim(name, F.lit(" \t\r\n"))))
+    label = F.coalesce(*[F.when(F.array_contains(folded, label.lower()), F.lit(label)) for label in LABELS])
+    repaired = F.when(F.col("posting_type") == QUESTION, F.coalesce(label, tags)).otherwise(tags)
+    return postings.select(*[repaired.alias(c) if c == "tags" else F.col(c) for c in POSTING_COLUMNS])
+
+
+def _lower_ascii(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

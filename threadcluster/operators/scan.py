@@ -4,12 +4,9 @@ A window ``ORDER BY`` without ``PARTITION BY`` moves every row into one task,
 and a window partitioned by a hot group does the same for that group.  The
 scan here keeps the work spread out instead:
 
-1. cut the order into contiguous slices at approximate quantiles of the
-   leading order column, so a hot group spans many slices; a row's slice is
-   a pure function of its key (a balanced comparison tree over the bounds),
-   so every branch of the plan that reads it sees the same slice;
-2. in each slice, sort and run the scan locally, vectorised in pandas over
-   Arrow batches, carrying the running value from one batch to the next;
+1. range-partition the rows by all order columns and number the ranges, so a
+   hot group, or many rows that share the leading value, span many slices;
+2. run the scan as a window within each slice;
 3. total each slice per group, carry the totals of earlier slices forward
    with a window over that small table, and add the carry back by a join.
 
@@ -22,80 +19,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F
 
 SLICE = "_slice"
 LOCAL = "_local"
 
 
-def _scanner(group_cols: Sequence[str], value: str, op: str, inclusive: bool):
-    """Per-slice scan over the sorted Arrow batches of one partition."""
-    group_cols = list(group_cols)
+def slice_rows(df: DataFrame, order_cols: Sequence[str], slices: int) -> DataFrame:
+    """Number contiguous ranges of ``order_cols`` in the column ``_slice``.
 
-    def run(batches):
-        carry_key: tuple | None = None
-        carry: int | None = None
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                yield pdf.assign(**{LOCAL: pd.Series([], dtype="Int64")})
-                continue
-            v = pdf[value].astype("int64")
-            if group_cols:
-                g = pdf[group_cols]
-                starts = (g != g.shift()).any(axis=1)
-                starts.iloc[0] = True
-                first_key = tuple(g.iloc[0].tolist())
-                last_key = tuple(g.iloc[-1].tolist())
-            else:
-                starts = pd.Series(np.zeros(n, dtype=bool), index=pdf.index)
-                starts.iloc[0] = True
-                first_key = last_key = ()
-            seg = starts.cumsum()
-            grouped = v.groupby(seg)
-            inc = grouped.cumsum() if op == "sum" else grouped.cummax()
-            continues = carry_key is not None and first_key == carry_key
-            in_first = (seg == 1).to_numpy()
-            if continues:
-                if op == "sum":
-                    inc = inc.where(~in_first, inc + carry)
-                else:
-                    inc = inc.where(~in_first, np.maximum(inc, carry))
-            if inclusive:
-                local = inc.astype("Int64")
-            elif op == "sum":
-                local = (inc - v).astype("Int64")
-            else:
-                local = inc.groupby(seg).shift(1).astype("Int64")
-                if continues:
-                    local.iloc[0] = carry
-            carry_key, carry = last_key, int(inc.iloc[-1])
-            yield pdf.assign(**{LOCAL: local})
-
-    return run
-
-
-def _slice_of(key: Column, bounds: Sequence) -> Column:
-    """Number of ``bounds`` (ascending) below ``key``, by binary search."""
-
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key > F.lit(bounds[mid]), tree(mid + 1, hi)).otherwise(tree(lo, mid))
-
-    return tree(0, len(bounds)).cast("int")
-
-
-def slice_bounds(df: DataFrame, column: str, slices: int) -> list:
-    """Distinct approximate quantiles cutting ``column`` into ``slices`` parts."""
-    if slices <= 1:
-        return []
-    probs = [i / slices for i in range(1, slices)]
-    found = df.approxQuantile(column, probs, 1.0 / (10 * slices))
-    return sorted(set(found))
+    The checkpoint in the shared folder fixes the numbers for every later read
+    and computes the input once.
+    """
+    return df.repartitionByRange(slices, *order_cols).withColumn(SLICE, F.spark_partition_id()).checkpoint()
 
 
 def prefix_scan(
@@ -114,34 +50,26 @@ def prefix_scan(
     The scan runs within each group of ``group_cols`` in ascending
     ``order_cols``; ``inclusive`` counts the row itself.  An exclusive sum
     starts at 0, an exclusive maximum is null on the first row of a group.
-    ``(group_cols, order_cols)`` must identify rows uniquely, and the first
-    order column must be numeric (it is cut at its quantiles).
+    ``(group_cols, order_cols)`` must identify rows uniquely.
     """
     if op not in ("sum", "max"):
         raise ValueError("op must be 'sum' or 'max'")
-    spark = df.sparkSession
-    slices = slices or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # The input feeds three reads (bounds, local scan, slice totals); the
-    # checkpoint in the shared folder computes it once and cuts its lineage.
-    df = df.checkpoint(eager=True)
-    lead = order_cols[0]
-    sliced = df.withColumn(SLICE, _slice_of(F.col(lead), slice_bounds(df, lead, slices)))
-    scan_groups = [SLICE, *group_cols]
-    schema = T.StructType(sliced.schema.fields + [T.StructField(LOCAL, T.LongType(), True)])
-    local = (sliced.repartition(slices, SLICE)
-             .sortWithinPartitions(*scan_groups, *order_cols)
-             .mapInPandas(_scanner(scan_groups, value, op, inclusive), schema))
-
-    part = F.sum(value) if op == "sum" else F.max(value)
-    totals = sliced.groupBy(SLICE, *group_cols).agg(part.cast("bigint").alias("_part"))
+    total = F.sum if op == "sum" else F.max
+    slices = slices or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    sliced = slice_rows(df, order_cols, slices)
+    within = (Window.partitionBy(SLICE, *group_cols).orderBy(*order_cols)
+              .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+    local = sliced.withColumn(LOCAL, total(value).over(within).cast("bigint"))
+
+    totals = sliced.groupBy(SLICE, *group_cols).agg(total(value).cast("bigint").alias("_part"))
     earlier = Window.partitionBy(*group_cols).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.sum("_part") if op == "sum" else F.max("_part")
-    carry = totals.select(SLICE, *group_cols, before.over(earlier).alias("_carry"))
+    carry = totals.select(SLICE, *group_cols, total("_part").over(earlier).alias("_carry"))
     if bounded_groups or not group_cols:
         carry = F.broadcast(carry)
     joined = local.join(carry, [SLICE, *group_cols], "left")
     if op == "sum":
-        result = F.coalesce(F.col("_carry"), F.lit(0).cast("bigint")) + F.col(LOCAL)
+        zero = F.lit(0).cast("bigint")
+        result = F.coalesce("_carry", zero) + F.coalesce(LOCAL, zero)
     else:
-        result = F.greatest(F.col("_carry"), F.col(LOCAL))
+        result = F.greatest("_carry", LOCAL)
     return joined.withColumn(out, result).drop(SLICE, LOCAL, "_carry")

@@ -65,3 +65,9 @@ def merge_scored_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     after = save(changes.upsert_post_versions(base, versions), spark, "postings_current")
     merged = changes.rescore(scored, base, after, versions.select("id"))
     return save(merged, spark, "scored_postings")
+
+
+def postings_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state the postings have had, written as a table."""
+    history = changes.postings_history(read_postings(spark, data_dir), read_post_versions(spark, data_dir))
+    return save(history, spark, "postings_history")

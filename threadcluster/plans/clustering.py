@@ -160,3 +160,20 @@ def cluster_report_current(spark, data_dir: str) -> DataFrame:
         return _save(run.report, "cluster_report_current")
     finally:
         run.release()
+
+
+def cluster_drift(spark, data_dir: str, config: ClusterConfig = DEFAULT) -> DataFrame:
+    """How far each centroid moves from the base postings to the current ones.
+
+    The fit on the current postings starts from the base centroids, so a
+    cluster keeps its number.  ``shift`` is the squared distance.
+    """
+    base = cluster_postings(read_postings(spark, data_dir), config)
+    base.release()
+    now = cluster_points(vector_postings(upsert_post_versions(spark, data_dir), config), config, seeds=base.fit.centroids)
+    now.release()
+    before = km.centroids_frame(spark, base.fit.centroids).select(
+        "cluster_id", F.col("cx").alias("base_cx"), F.col("cy").alias("base_cy"))
+    moved = before.join(km.centroids_frame(spark, now.fit.centroids), "cluster_id")
+    dx, dy = F.col("cx") - F.col("base_cx"), F.col("cy") - F.col("base_cy")
+    return moved.select("cluster_id", "base_cx", "base_cy", "cx", "cy", (dx * dx + dy * dy).alias("shift"))

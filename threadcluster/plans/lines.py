@@ -26,6 +26,15 @@ def load_postings_from_lines(spark: SparkSession, data_dir: str, on_invalid: str
     return postings
 
 
+def load_postings_from_text(spark: SparkSession, path: str, on_invalid: str = "drop") -> DataFrame:
+    """The same for a dump that lies as plain text files at ``path``.
+
+    A line ends at a line feed, a carriage return, or both in this order.
+    """
+    postings, _ = lines.ingest_lines(lines.scan_lines(spark, path), new_work_dir(spark, "parsed_lines"), on_invalid)
+    return postings
+
+
 def parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.parse_rejects(read_posting_lines(spark, data_dir))
 

@@ -24,7 +24,7 @@ from threadcluster.operators.features import point_multiplicity as _point_multip
 from threadcluster.operators.features import require_enough_points
 from threadcluster.plans.changes import save
 from threadcluster.plans.clustering import cluster_points
-from threadcluster.session import new_work_dir
+from threadcluster.session import job_dir, new_work_dir
 from threadcluster.sources.report_text import report_lines as _report_lines, write_report_text
 from threadcluster.sources.tables import read_centroid_sets, read_centroids, read_points, write_table
 
@@ -212,10 +212,10 @@ def kmeans_resume(spark: SparkSession, data_dir: str, set_id: int = 1, config: C
     ``state_dir`` already holds steps of an earlier run of this job, whose
     newest step is then continued (that step counts as done; a fit that had
     already converged or reached the cap is returned as saved).  After every
-    step the centroids and the iteration are saved below ``state_dir`` (a
-    fresh folder in the shared checkpoint folder when not given).
+    step the centroids and the iteration are saved below ``state_dir`` (when
+    not given, the job's own folder for this input, set and configuration).
     """
-    state_dir = state_dir or new_work_dir(spark, "kmeans-state")
+    state_dir = state_dir or job_dir(spark, "kmeans-state", data_dir, set_id, config)
     state = latest_fit_state(spark, state_dir)
     if state is None:
         sets = read_centroid_sets(spark, data_dir)

@@ -118,3 +118,12 @@ def approx_label_high_score_medians(spark: SparkSession, data_dir: str) -> DataF
 def label_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answered questions per label and power-of-two band of best answer score."""
     return features.score_histogram(features.vector_postings(read_postings(spark, data_dir)))
+
+
+def accepted_answer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.accepted_answer_summary(read_postings(spark, data_dir))
+
+
+def repair_posting_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings with repaired question tags, written as a table."""
+    return save(quality.repair_tags(read_postings(spark, data_dir)), spark, "postings_repaired")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,7 +41,8 @@ def shared_dir(spark: SparkSession) -> str:
     Streaming checkpoints, fit state and intermediate tables go below it, so
     they outlive a lost executor.  Fails when the setting is missing.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The setting comes first: the context's own folder has a new name in every application.
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder shared by the cluster")
     return base.rstrip("/")
@@ -49,3 +51,12 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder name below :func:`shared_dir` for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def job_dir(spark: SparkSession, name: str, *inputs: object) -> str:
+    """The lasting folder of a job below :func:`shared_dir`, the same for the same ``inputs``.
+
+    A job that keeps its state there continues after a restart of the
+    application.  Delete the folder to start the job afresh.
+    """
+    return f"{shared_dir(spark)}/{name}-{hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]}"

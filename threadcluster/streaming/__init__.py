@@ -3,7 +3,8 @@ deduplication, and assignment of arriving points to fixed centroids."""
 
 from threadcluster.streaming.jobs import (
     assign_point_stream, cluster_size_stream, dedup_stream, ingest_lines, line_file_stream,
-    scored_stream, stream_assign_points, stream_cluster_sizes, stream_ingest_lines,
+    scored_stream, stream_assign_points, stream_cluster_sizes, stream_dedup_post_versions,
+    stream_ingest_lines,
     stream_scored_postings, stream_upsert_post_versions, upsert_stream,
 )
 from threadcluster.streaming.sources import table_stream
@@ -11,5 +12,5 @@ from threadcluster.streaming.sources import table_stream
 __all__ = [
     "table_stream", "line_file_stream", "ingest_lines", "assign_point_stream", "cluster_size_stream",
     "upsert_stream", "dedup_stream", "scored_stream", "stream_ingest_lines", "stream_assign_points",
-    "stream_cluster_sizes", "stream_upsert_post_versions", "stream_scored_postings",
+    "stream_cluster_sizes", "stream_dedup_post_versions", "stream_upsert_post_versions", "stream_scored_postings",
 ]

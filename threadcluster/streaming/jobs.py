@@ -2,7 +2,8 @@
 
 Every job runs a stream to the end of its input (``availableNow``) and keeps
 its checkpoint and output below one work folder in the cluster's shared
-checkpoint folder.  Passing the same ``work_dir`` again resumes the job: the
+checkpoint folder.  By default a job has one folder for each input, so it resumes
+after a restart; another ``work_dir`` starts it afresh.  The
 checkpoint records which input files and micro-batches are done, and every
 write is either Spark's exactly-once file sink or an overwrite of a folder
 named by the micro-batch id, so a batch that is run again after a failure
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from threadcluster import schemas
 from threadcluster.operators import changes, kmeans as km
 from threadcluster.operators.profile import cluster_sizes
-from threadcluster.session import new_work_dir
+from threadcluster.session import job_dir
 from threadcluster.sources import lines as line_parser
 from threadcluster.sources.tables import read_centroids, read_postings
 from threadcluster.streaming.sources import table_stream
@@ -93,7 +94,7 @@ def line_file_stream(spark: SparkSession, folder: str, max_files: int | None = N
 
 def stream_ingest_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The ``posting_lines`` table read as a stream and ingested."""
-    work_dir = work_dir or new_work_dir(spark, "stream_ingest_lines")
+    work_dir = work_dir or job_dir(spark, "stream_ingest_lines", data_dir)
     stream = table_stream(spark, data_dir, "posting_lines", schemas.LINES)
     postings, _ = ingest_lines(spark, stream, work_dir)
     return postings
@@ -115,7 +116,7 @@ def assign_point_stream(points: DataFrame, centroids: Sequence[km.Centroid], wor
 
 def stream_assign_points(spark: SparkSession, data_dir: str, set_id: int = 1,
                          work_dir: str | None = None) -> DataFrame:
-    work_dir = work_dir or new_work_dir(spark, "stream_assign_points")
+    work_dir = work_dir or job_dir(spark, "stream_assign_points", data_dir, set_id)
     points = table_stream(spark, data_dir, "question_points", schemas.POINTS)
     return assign_point_stream(points, km.collect_centroids(read_centroids(spark, data_dir, set_id)), work_dir)
 
@@ -141,7 +142,7 @@ def cluster_size_stream(points: DataFrame, centroids: Sequence[km.Centroid], wor
 
 def stream_cluster_sizes(spark: SparkSession, data_dir: str, set_id: int = 1,
                          work_dir: str | None = None) -> DataFrame:
-    work_dir = work_dir or new_work_dir(spark, "stream_cluster_sizes")
+    work_dir = work_dir or job_dir(spark, "stream_cluster_sizes", data_dir, set_id)
     points = table_stream(spark, data_dir, "question_points", schemas.POINTS)
     return cluster_size_stream(points, km.collect_centroids(read_centroids(spark, data_dir, set_id)), work_dir)
 
@@ -190,27 +191,28 @@ def upsert_stream(spark: SparkSession, base: DataFrame, versions: DataFrame, wor
 
 
 def stream_upsert_post_versions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    work_dir = work_dir or new_work_dir(spark, "stream_upsert_post_versions")
+    work_dir = work_dir or job_dir(spark, "stream_upsert_post_versions", data_dir)
     versions = table_stream(spark, data_dir, "post_versions", schemas.POST_VERSIONS)
     return upsert_stream(spark, read_postings(spark, data_dir), versions, work_dir)
 
 
-def dedup_stream(versions: DataFrame, work_dir: str, watermark: str | None = None) -> DataFrame:
+def dedup_stream(versions: DataFrame, work_dir: str) -> DataFrame:
     """The feed without redelivered copies, appended to ``<work_dir>/changes``.
 
-    Without a watermark the stream remembers every change id; with one
-    (e.g. ``'7 days'`` on ``arrived_at``) it forgets ids older than that.
+    The stream remembers every change id, so a copy is found however late it
+    comes, and no change is dropped for being late.
     """
     out = f"{work_dir}/changes"
-    if watermark:
-        deduped = versions.withWatermark("arrived_at", watermark).dropDuplicatesWithinWatermark(["change_id"])
-    else:
-        deduped = versions.dropDuplicates(["change_id"])
-    run_to_end(deduped.writeStream.format("parquet").option("path", out)
+    run_to_end(versions.dropDuplicates(["change_id"]).writeStream.format("parquet").option("path", out)
                .option("checkpointLocation", f"{work_dir}/_checkpoint"))
     return versions.sparkSession.read.parquet(out)
 
 
+def stream_dedup_post_versions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    work_dir = work_dir or job_dir(spark, "stream_dedup_post_versions", data_dir)
+    return dedup_stream(table_stream(spark, data_dir, "post_versions", schemas.POST_VERSIONS), work_dir)
+
+
 def scored_stream(spark: SparkSession, versions: DataFrame, work_dir: str) -> DataFrame:
     """Best answer scores over a change stream, kept current per micro-batch.
 
@@ -218,13 +220,19 @@ def scored_stream(spark: SparkSession, versions: DataFrame, work_dir: str) -> Da
     in update mode).  Batch ``b`` reads version ``b - 1`` of the posting
     state and of the scores, recomputes only the questions its changes
     affect, and writes version ``b`` of both.  A retried batch rewrites its
-    own version from the same inputs.
+    own version from the same inputs.  ``<work_dir>/versions`` lists the
+    finished versions, empty ones too.
     """
-    state_path, scored_path = f"{work_dir}/state", f"{work_dir}/scored"
+    state_path, scored_path, done_path = f"{work_dir}/state", f"{work_dir}/scored", f"{work_dir}/versions"
+
+    def finish(version: int) -> None:
+        spark.range(1).write.mode("overwrite").parquet(f"{done_path}/v={version}")
+
     scores = "id bigint, tags string, high_score int"
     # version -1 of both tables is empty; rewriting it on a restart is harmless
     spark.createDataFrame([], WINNERS).write.mode("overwrite").parquet(f"{state_path}/v=-1")
     spark.createDataFrame([], scores).write.mode("overwrite").parquet(f"{scored_path}/v=-1")
+    finish(-1)
 
     def live(state: DataFrame) -> DataFrame:
         return state.where(~F.col("deleted")).select(*POSTING_COLUMNS)
@@ -238,14 +246,15 @@ def scored_stream(spark: SparkSession, versions: DataFrame, work_dir: str) -> Da
         after = spark.read.parquet(f"{state_path}/v={batch_id}")
         merged = changes.rescore(scored, live(before), live(after), touched.select("id"))
         merged.write.mode("overwrite").parquet(f"{scored_path}/v={batch_id}")
+        finish(batch_id)
 
     run_to_end(winner_stream(versions).writeStream.outputMode("update").foreachBatch(write)
                .option("checkpointLocation", f"{work_dir}/_checkpoint"))
-    latest = spark.read.parquet(scored_path).agg(F.max("v")).first()[0]
+    latest = spark.read.parquet(done_path).agg(F.max("v")).first()[0]
     return spark.read.parquet(f"{scored_path}/v={latest}")
 
 
 def stream_scored_postings(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    work_dir = work_dir or new_work_dir(spark, "stream_scored_postings")
+    work_dir = work_dir or job_dir(spark, "stream_scored_postings", data_dir)
     versions = table_stream(spark, data_dir, "post_versions", schemas.POST_VERSIONS)
     return scored_stream(spark, versions, work_dir)
