@@ -152,8 +152,45 @@ def test_repeated_passages_leave_the_later_document(docs, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
-def test_aligned_blocks_are_found_in_any_order():
-    assert sorted(line_dedup.common_blocks([1, 2, 3, None, 7, 8], [7, 8, 5, 1, 2, 3, 1, 2])) == [(0, 2), (3, 3), (6, 2)]
+def _words(name: str, count: int) -> str:
+    return " ".join(f"{name}{n}" for n in range(count))
+
+
+def test_passages_are_cut_within_lines(spark):
+    passage = _words("p", 60).replace("p20 ", "p20\n").replace("p40 ", "p40\n")
+    texts = [f"{_words('a', 30)} {passage} {_words('b', 30)}",
+             f"{_words('c', 30)}\n  c {passage} d\n{_words('d', 30)}",
+             f"e {_words('p', 49)} e",
+             # The first holder of a part of the passage is not the first holder of the passage.
+             f"{_words('f', 9)} {_words('p', 60)}"]
+    table = spark.createDataFrame([(n, t) for n, t in enumerate([_words("p", 40), *texts])], "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(table).collect()}
+    assert rows[1]["text"] == texts[0] and rows[3]["text"] == texts[2]
+    assert rows[2]["text"] == f"{_words('c', 30)}\n  c\nd\n{_words('d', 30)}" and rows[2]["removed_lines"] == [2]
+    assert rows[4]["text"] == _words("f", 9) and rows[4]["removed_lines"] == []
+
+
+def test_repeated_blocks_are_found_in_any_order(spark):
+    line = {n: _words(f"l{n}x", 30) for n in range(1, 9)}
+    texts = ["\n".join(line[n] for n in order) for order in ((1, 2, 3, 4, 7, 8), (7, 8, 5, 1, 2, 3, 1, 2))]
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    later = line_dedup.drop_repeated_lines(table).where("doc_id = 1").first()
+    assert later["text"] == line[5] and later["removed_lines"] == [0, 1, 3, 4, 5, 6, 7]
+
+
+def test_repeated_words_equal_brute_force(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice("ab\u3000") for _ in range(rng.randint(0, 60))) for _ in range(80)]
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(3)
+    found = {r["doc_id"]: {w for s in r["spans"] for w in range(s["place"], s["place"] + s["length"])}
+             for r in line_dedup.repeated_words(table, 8).collect()}
+    seen, want = set(), {}
+    for n, words in enumerate(map(str.split, texts)):
+        own = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
+        if gone := {i + k for i, x in enumerate(own) if x in seen for k in range(8)}:
+            want[n] = gone
+        seen |= {*own}
+    assert found == want
 
 
 def test_nearest_vectors_reach_the_recall(spark):
