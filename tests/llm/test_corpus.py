@@ -214,6 +214,23 @@ def test_nearest_vectors_reach_the_recall(spark):
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_single_vectors_among_copies_have_neighbours(spark):
+    rng = np.random.default_rng(2)
+    copied, single = rng.normal(size=(400, 16)), rng.normal(size=(10, 16))
+    vectors = np.concatenate([np.repeat(copied, 7, axis=0), single])
+    table = spark.createDataFrame([*enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("vec_id") >= 2800).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = 0
+    for q in range(2800, 2810):
+        score = unit @ unit[q]
+        score[q] = -2
+        mine = sorted((r["rank"], r["score"]) for r in found if r["query_id"] == q)
+        assert [rank for rank, _ in mine] == [1, 2, 3, 4, 5]
+        hits += sum(s >= np.sort(score)[-5] - 1e-9 for _, s in mine)
+    assert hits >= 0.9 * 50
+
+
 def test_held_out_languages(spark, medium_dir, docs):
     table = spark.read.parquet(f"{medium_dir}/documents.parquet")
     held = F.col("doc_id") % 4 == 0

@@ -9,13 +9,17 @@ original vectors, in double precision.
 
 How wide a range must be depends on the vectors, so it is measured: a sample of
 queries is compared with all vectors, and the ranges become just wide enough
-for the wanted recall on it.
+for the wanted recall on it.  Copies of a vector are always found together, so
+they are left out of that measure.  A query whose ranges hold too few vectors is
+compared with all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,7 @@ BITS = 6
 SAMPLE_VECTORS = 10_000  # the index is fitted on so many vectors at most
 SAMPLE_QUERIES = 200     # the width of a range is measured on so many queries at most
 RECALL = 0.95
+BLOCK_QUERIES = 500      # so many queries at a time are compared with all vectors
 SLOT_VECTORS = 50_000    # ranges with more vectors are split over several tasks
 
 
@@ -163,14 +168,14 @@ def compare_with_all(queries: np.ndarray, query_ids: np.ndarray, vectors: DataFr
 
 def _width(index: CurveIndex, vectors: DataFrame, queries: np.ndarray, query_ids: np.ndarray, k: int,
            recall: float) -> float:
-    """The distance on the closest curve within which the wanted share of true neighbours lies."""
+    """The distance on the closest curve within which the wanted share of queries has that share of its neighbours."""
     true = compare_with_all(queries, query_ids, vectors, k).join(vectors, "vec_id").select("query_id", "raw").toPandas()
     if true.empty:
         return 1.0
     position = {q: n for n, q in enumerate(query_ids.tolist())}
     of_query = index.places(_unit(queries))[:, [position[q] for q in true["query_id"]]]
     apart = np.abs(index.places(_unit(_matrix(pa.array(true["raw"]), queries.shape[1]))) - of_query).min(0)
-    return float(np.quantile(apart, recall))
+    return float(true.assign(apart=apart).groupby("query_id")["apart"].quantile(recall).quantile(recall))
 
 
 def nearest(table: DataFrame, is_query, k: int = 5, curves: int = CURVES, recall: float = RECALL,
@@ -187,17 +192,18 @@ def nearest(table: DataFrame, is_query, k: int = 5, curves: int = CURVES, recall
     # No query needs more than k other copies of one vector, those with the smallest ids.
     copies = Window.partitionBy("raw").orderBy("vec_id")
     vectors = vectors.distinct().checkpoint()
-    offered = (vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
-               .select("vec_id", "raw").checkpoint())
-    sample = offered.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(SAMPLE_VECTORS).toPandas()
+    numbered = vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).checkpoint()
+    offered, single = numbered.select("vec_id", "raw"), numbered.where("copy = 1").select("vec_id", "raw")
+    sample = single.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(SAMPLE_VECTORS).toPandas()
     if sample.empty:
         return vectors.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id",
                               F.lit(0.0).alias("score")).limit(0)
     raw = _matrix(pa.array(sample["raw"]), width)
     index = CurveIndex.fit(_unit(raw), curves, seed)
-    reach = _width(index, offered, raw[:SAMPLE_QUERIES], sample["vec_id"].to_numpy()[:SAMPLE_QUERIES], k, recall)
-    ranges = int(max(1, min(1 / max(reach, 1e-9), 1 << 20)))
-    lanes = int(np.ceil(offered.count() / ranges / SLOT_VECTORS))
+    reach = _width(index, single, raw[:SAMPLE_QUERIES], sample["vec_id"].to_numpy()[:SAMPLE_QUERIES], k, recall)
+    ranges = int(1 / min(1, max(reach, 1 / len(raw))))  # the sample tells no narrower ranges apart
+    count = offered.count()
+    lanes = int(np.ceil(count / ranges / SLOT_VECTORS))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -225,10 +231,27 @@ def nearest(table: DataFrame, is_query, k: int = 5, curves: int = CURVES, recall
                     some = np.flatnonzero(asks)[start:start + 256]
                     yield _best(all_raw[some], ids[some], all_raw[~asks], ids[~asks], k)
 
-    both = (vectors.where(is_query).withColumn("asks", F.lit(True))
+    queries = vectors.where(is_query)
+    both = (queries.withColumn("asks", F.lit(True))
             .unionByName(offered.withColumn("asks", F.lit(False))))
     placed = both.mapInArrow(place, "vec_id long, raw binary, asks boolean, slot long")
-    return _merge(placed.repartition("slot").sortWithinPartitions("slot").mapInArrow(search, _FOUND), k)
+    found = _merge(placed.repartition("slot").sortWithinPartitions("slot").mapInArrow(search, _FOUND), k).checkpoint()
+    full = found.where(F.col("rank") == min(k, count - 1)).select("query_id")
+    short = queries.join(full, F.col("vec_id") == F.col("query_id"), "left_anti").checkpoint()
+    return _complete(found, short, offered, width, k) if count > 1 else found
+
+
+def _complete(found: DataFrame, short: DataFrame, vectors: DataFrame, width: int, k: int) -> DataFrame:
+    """``found`` with the exact neighbours of the queries ``short`` in place of theirs."""
+    rows, parts = short.toLocalIterator(), []
+    while block := [*islice(rows, BLOCK_QUERIES)]:
+        asked = np.frombuffer(b"".join(r["raw"] for r in block), "<f8").reshape(-1, width)
+        parts.append(compare_with_all(asked, np.array([r["vec_id"] for r in block]), vectors, k).checkpoint())
+    if not parts:
+        return found
+    asked = short.select(F.col("vec_id").alias("short_id"))
+    return reduce(DataFrame.unionByName, parts,
+                  found.join(asked, F.col("query_id") == F.col("short_id"), "left_anti"))
 
 
 def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
