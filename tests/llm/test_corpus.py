@@ -240,6 +240,15 @@ def test_held_out_languages(spark, medium_dir, docs):
     assert {r["doc_id"]: r["lang_pred"] for r in language.identify(docs, *model).collect()}[2] == language.UNKNOWN
 
 
+def test_quality_is_learned_from_all_lines(spark):
+    clean, junk = "A plain sentence with several words in it.", "$$ 000 ### 111 @@@ 222"
+    texts = ["\n".join([clean] * 45 + [clean if n % 2 else junk] * 60) for n in range(40)]
+    table = spark.createDataFrame([(n, t, n % 2) for n, t in enumerate(texts)], "doc_id long, text string, quality int")
+    field = quality.learn_field(table.drop("quality"), table.drop("text"), F.lit(True))
+    bad, good = field.scores(texts[:2])
+    assert bad < 0.3 < 0.7 < good
+
+
 @pytest.mark.parametrize("label, least", [("quality", 0.95), ("toxic", 0.85)])
 def test_held_out_labels(spark, medium_dir, docs, label, least):
     table, labels = (spark.read.parquet(f"{medium_dir}/{t}.parquet") for t in ("documents", "labels"))

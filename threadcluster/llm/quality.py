@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from threadcluster.llm.probability import logistic_line
 from threadcluster.llm.rows import text_key
 
-TRAINING_DOCS = 4000   # at most so many labelled documents are learned from
-TRAINING_LINES = 40    # and of each at most its first so many lines
+TRAINING_DOCS = 4000   # at most so many labelled documents are learned from, each with all its lines
 THRESHOLD = 0.3
 STEPS = 300
 
@@ -130,9 +129,8 @@ def learn_field(docs: DataFrame, labels: DataFrame, learn_from: Column, seed: in
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = ["\n".join((t.as_py() or "").split("\n")[:TRAINING_LINES]) for t in batch["text"]]
-            if lines:
-                features, lengths, counts = line_features(lines)
+            if len(batch):
+                features, lengths, counts = line_features([t or "" for t in batch["text"].to_pylist()])
                 parts = np.split(np.column_stack([lengths, features]).astype("<f4"), np.cumsum(counts)[:-1])
                 yield pa.RecordBatch.from_arrays(
                     [batch["quality"], pa.array([p.tobytes() for p in parts], pa.binary())], ["quality", "features"])
