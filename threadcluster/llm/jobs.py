@@ -6,12 +6,16 @@ made: hashes in place of long texts and token sequences.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadcluster.llm import (
-    byte_bpe, exact_dedup, language, line_dedup, mixing, neighbours, quality, simhash, token_files, toxicity,
+    byte_bpe, decontamination, exact_dedup, language, line_dedup, mixing, neighbours, quality, simhash, token_files,
+    tokenizer_alignment, toxicity, vector_codes,
 )
+from threadcluster.llm.pieces import tokenizer_file
 from threadcluster.llm.rows import read_table
 from threadcluster.session import new_work_dir
 
@@ -127,3 +131,46 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs)
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of two tokenizers for every document, aligned over their bytes.
+
+    Per document: ``doc_id``; ``n_a`` and ``n_b`` tokens; ``n_groups``, the
+    stretches between shared ends; ``n_links`` between overlapping tokens;
+    ``n_best`` and ``count_sum``, which weigh the links by how many documents hold
+    the same pair linked; and ``groups_sha256``, empty for a document without tokens.
+    """
+    path = new_work_dir(spark, "token-pairs")
+    tokenizer_alignment.encode_twice(read_table(spark, data_dir, "documents")).write.parquet(path)
+    encoded = spark.read.parquet(path)
+    files = [tokenizer_file(None, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    links = tokenizer_alignment.describe_links(encoded, tokenizer_alignment.count_links(encoded, files), files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return links.withColumn("groups_sha256", digest).drop("groups")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document also stands in an item of ``benchmark``.
+
+    Per document: ``doc_id``; ``n_words``; ``n_hit``, the words within a passage
+    that an item holds too; ``n_items``, the number of such items;
+    ``items_sha256`` over their sorted ids; and ``contaminated``.
+    """
+    found = decontamination.find_passages(*(read_table(spark, data_dir, t) for t in ("documents", "benchmark")))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["words"])
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+                        (n_hit > 0).alias("contaminated"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector of ``embeddings`` as 16 code numbers.
+
+    Per vector: ``vec_id``, ``code``, ``error``, ``label_error`` (the errors of its
+    label summed) and ``codebooks_sha256`` over all components of all entries.
+    """
+    codes, codebooks = vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return vector_codes.add_label_errors(codes).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
