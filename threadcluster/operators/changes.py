@@ -55,6 +55,27 @@ def upsert_post_versions(base: DataFrame, versions: DataFrame) -> DataFrame:
     return apply_winners(base, winning_changes(versions))
 
 
+def as_state(base: DataFrame) -> DataFrame:
+    """``base`` as postings with the change that made them, which is null for rows of a dump."""
+    return base.select("id", F.lit(None).cast("timestamp").alias("changed_at"),
+                       F.lit(None).cast("bigint").alias("change_id"), *STATE_FIELDS[:-1], F.lit(False).alias("deleted"))
+
+
+def merge_changes(state: DataFrame, winners: DataFrame) -> DataFrame:
+    """``state`` (see :func:`as_state`) after the ``winners`` of some changes.
+
+    A deleted posting stays as a mark, so an older change that comes later doesn't
+    bring it back.  Merging the same changes again changes nothing.
+    """
+    best = winning_changes(state.where("change_id IS NOT NULL").unionByName(winners))
+    return state.where("change_id IS NULL").join(best.select("id"), "id", "left_anti").unionByName(best)
+
+
+def live(state: DataFrame) -> DataFrame:
+    """The postings of a ``state`` that aren't deleted."""
+    return state.where(~F.col("deleted")).select(*POSTING_COLUMNS)
+
+
 def postings_as_of(base: DataFrame, versions: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     """The postings with only the changes made at or before ``as_of`` applied.
 
@@ -99,6 +120,13 @@ def affected_questions(before: DataFrame, after: DataFrame, changed_ids: DataFra
     return own.unionByName(parents(before)).unionByName(parents(after)).distinct()
 
 
+def score_questions(postings: DataFrame, ids: DataFrame) -> DataFrame:
+    """:func:`threads.scored_postings` for the questions with these ``ids`` only."""
+    own = threads.questions(postings).join(ids, "id", "left_semi").select(*POSTING_COLUMNS)
+    theirs = threads.answers(postings).join(ids, F.col("parent_id") == ids["id"], "left_semi")
+    return threads.scored_postings(own.unionByName(theirs.select(*POSTING_COLUMNS)))
+
+
 def rescore(scored: DataFrame, before: DataFrame, after: DataFrame, changed_ids: DataFrame) -> DataFrame:
     """Bring a table of best answer scores from ``before`` to ``after``.
 
@@ -106,12 +134,9 @@ def rescore(scored: DataFrame, before: DataFrame, after: DataFrame, changed_ids:
     that concern them; the rest of ``scored`` is kept as it is.  Questions
     that lose all answers leave the table, newly answered ones join it.
     """
-    affected = affected_questions(before, after, changed_ids)
-    q = threads.questions(after).join(affected, F.col("id") == affected["question_id"], "left_semi")
-    a = threads.answers(after).join(affected, F.col("parent_id") == affected["question_id"], "left_semi")
-    recomputed = threads.scored_postings(q.unionByName(a))
-    kept = scored.join(affected, scored["id"] == affected["question_id"], "left_anti")
-    return kept.select("id", "tags", "high_score").unionByName(recomputed)
+    affected = affected_questions(before, after, changed_ids).withColumnRenamed("question_id", "id")
+    return (scored.join(affected, "id", "left_anti").select("id", "tags", "high_score")
+            .unionByName(score_questions(after, affected)))
 
 
 def postings_history(base: DataFrame, versions: DataFrame) -> DataFrame:

@@ -12,8 +12,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadcluster.operators import changes, threads
+from threadcluster.operators import changes
+from threadcluster.plans.current_tables import CurrentTables
 from threadcluster.session import new_work_dir
+from threadcluster.sources.manifest import input_dir
 from threadcluster.sources.tables import read_post_versions, read_postings, write_table
 
 DEFAULT_AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
@@ -32,12 +34,19 @@ def current_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_post_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into the snapshot and write it as the current postings.
+    """Merge the feed into the snapshot; returns the current postings.
 
-    The new snapshot goes to a new folder: the old one stays untouched until
-    the caller switches to the new path, so a rerun applies nothing twice.
+    They are a lasting table of this job.  A later run merges into it again, which
+    applies no change twice, and takes in the files that the feed has gained.
     """
-    return save(current_postings(spark, data_dir), spark, "postings_current")
+    path = input_dir(spark, "postings-current", data_dir, growing=["post_versions"], fixed=["postings"])
+    tables, versions = CurrentTables(spark, path), read_post_versions(spark, data_dir)
+    if tables.batch is None:
+        base = read_postings(spark, data_dir)
+        tables.start(base, base.count(), versions)
+    else:
+        tables.merge(versions, tables.batch + 1)
+    return tables.postings()
 
 
 def dedup_post_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,17 +63,16 @@ def late_post_versions(spark: SparkSession, data_dir: str, delay: dt.timedelta =
 
 
 def merge_scored_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the scored table current by merging only the affected questions.
+    """Keep the table of best answer scores current by merging the feed into it.
 
-    The starting table (scores over the base postings) is written first;
-    the merge then rewrites it from the kept rows and the recomputed ones.
+    The first run scores the base postings.  From then on a run rescores only the
+    questions that changes concern, and rewrites only their buckets.
     """
-    base = read_postings(spark, data_dir)
-    versions = read_post_versions(spark, data_dir)
-    scored = save(threads.scored_postings(base), spark, "scored_postings")
-    after = save(changes.upsert_post_versions(base, versions), spark, "postings_current")
-    merged = changes.rescore(scored, base, after, versions.select("id"))
-    return save(merged, spark, "scored_postings")
+    path = input_dir(spark, "scores-current", data_dir, growing=["post_versions"], fixed=["postings"])
+    tables, base = CurrentTables(spark, path, scores=True), read_postings(spark, data_dir)
+    tables.start(base, base.count())
+    tables.merge(read_post_versions(spark, data_dir), tables.batch + 1)
+    return tables.scored()
 
 
 def postings_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from threadcluster.config import DEFAULT, ClusterConfig
@@ -24,7 +23,8 @@ from threadcluster.operators.features import point_multiplicity as _point_multip
 from threadcluster.operators.features import require_enough_points
 from threadcluster.plans.changes import save
 from threadcluster.plans.clustering import cluster_points
-from threadcluster.session import job_dir, new_work_dir
+from threadcluster.session import new_work_dir
+from threadcluster.sources.manifest import input_dir, read_if_present
 from threadcluster.sources.report_text import report_lines as _report_lines, write_report_text
 from threadcluster.sources.tables import read_centroid_sets, read_centroids, read_points, write_table
 
@@ -190,12 +190,9 @@ def save_fit_state(spark: SparkSession, state_dir: str, iteration: int,
 
 def latest_fit_state(spark: SparkSession, state_dir: str) -> tuple[list[km.Centroid], int, int] | None:
     """The newest saved centroids, their iteration and shift, or None."""
-    try:
-        saved = spark.read.parquet(state_dir)
-    except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None  # no step written yet
-        raise
+    saved = read_if_present(spark, state_dir)
+    if saved is None:
+        return None
     last = saved.agg(F.max("step")).first()[0]
     if last is None:
         return None
@@ -213,9 +210,11 @@ def kmeans_resume(spark: SparkSession, data_dir: str, set_id: int = 1, config: C
     newest step is then continued (that step counts as done; a fit that had
     already converged or reached the cap is returned as saved).  After every
     step the centroids and the iteration are saved below ``state_dir`` (when
-    not given, the job's own folder for this input, set and configuration).
+    not given, the job's own folder for this input, set and configuration; if the
+    tables have changed since, the fit starts afresh).
     """
-    state_dir = state_dir or job_dir(spark, "kmeans-state", data_dir, set_id, config)
+    state_dir = state_dir or input_dir(spark, "kmeans-state", data_dir, set_id, config,
+                                       fixed=["question_points", "centroid_sets"])
     state = latest_fit_state(spark, state_dir)
     if state is None:
         sets = read_centroid_sets(spark, data_dir)

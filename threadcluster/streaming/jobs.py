@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from threadcluster import schemas
 from threadcluster.operators import changes, kmeans as km
 from threadcluster.operators.profile import cluster_sizes
-from threadcluster.session import job_dir
+from threadcluster.plans.current_tables import CurrentTables
 from threadcluster.sources import lines as line_parser
+from threadcluster.sources.manifest import input_dir
 from threadcluster.sources.tables import read_centroids, read_postings
 from threadcluster.streaming.sources import table_stream
 
@@ -94,7 +95,7 @@ def line_file_stream(spark: SparkSession, folder: str, max_files: int | None = N
 
 def stream_ingest_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The ``posting_lines`` table read as a stream and ingested."""
-    work_dir = work_dir or job_dir(spark, "stream_ingest_lines", data_dir)
+    work_dir = work_dir or input_dir(spark, "stream_ingest_lines", data_dir, growing=["posting_lines*"])
     stream = table_stream(spark, data_dir, "posting_lines", schemas.LINES)
     postings, _ = ingest_lines(spark, stream, work_dir)
     return postings
@@ -116,7 +117,7 @@ def assign_point_stream(points: DataFrame, centroids: Sequence[km.Centroid], wor
 
 def stream_assign_points(spark: SparkSession, data_dir: str, set_id: int = 1,
                          work_dir: str | None = None) -> DataFrame:
-    work_dir = work_dir or job_dir(spark, "stream_assign_points", data_dir, set_id)
+    work_dir = work_dir or input_dir(spark, "stream_assign_points", data_dir, set_id, growing=["question_points*"], fixed=["centroid_sets"])
     points = table_stream(spark, data_dir, "question_points", schemas.POINTS)
     return assign_point_stream(points, km.collect_centroids(read_centroids(spark, data_dir, set_id)), work_dir)
 
@@ -142,58 +143,30 @@ def cluster_size_stream(points: DataFrame, centroids: Sequence[km.Centroid], wor
 
 def stream_cluster_sizes(spark: SparkSession, data_dir: str, set_id: int = 1,
                          work_dir: str | None = None) -> DataFrame:
-    work_dir = work_dir or job_dir(spark, "stream_cluster_sizes", data_dir, set_id)
+    work_dir = work_dir or input_dir(spark, "stream_cluster_sizes", data_dir, set_id, growing=["question_points*"], fixed=["centroid_sets"])
     points = table_stream(spark, data_dir, "question_points", schemas.POINTS)
     return cluster_size_stream(points, km.collect_centroids(read_centroids(spark, data_dir, set_id)), work_dir)
 
 
 # Change feed ---------------------------------------------------------------
 
-WINNERS = schemas.T.StructType([
-    schemas.T.StructField("id", schemas.T.LongType(), True),
-    schemas.T.StructField("changed_at", schemas.T.TimestampType(), True),
-    schemas.T.StructField("change_id", schemas.T.LongType(), True),
-    *[f for f in schemas.POST_VERSIONS.fields if f.name in changes.STATE_FIELDS],
-])
-
-
-def winner_stream(versions: DataFrame) -> DataFrame:
-    """The winning change per id so far, as a streaming aggregation.
+def merge_stream(versions: DataFrame, tables: CurrentTables, work_dir: str) -> None:
+    """Merge every batch of a change stream into ``tables``.
 
-    In update mode each micro-batch emits the ids it touched with their
-    current winner; the state store keeps one winner per id.
+    A batch rewrites only the buckets it touches.  One that is run again after a
+    failure is left out if it counts already, and else starts from the old content.
     """
-    return changes.winning_changes(versions)
-
-
-def upsert_stream(spark: SparkSession, base: DataFrame, versions: DataFrame, work_dir: str) -> DataFrame:
-    """Apply a change stream to ``base``; returns the current postings.
-
-    Each micro-batch appends the new winners of the ids it touched to the
-    change log ``<work_dir>/winners``; the current table is the base merged
-    with the newest log entry per id, written to ``<work_dir>/current`` at
-    the end.  Only the touched ids are written per batch, so a batch costs
-    in proportion to its changes, not to the snapshot.
-    """
-    log = f"{work_dir}/winners"
-    _init_batches(spark, log, WINNERS)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, log, batch_id)
-
-    run_to_end(winner_stream(versions).writeStream.outputMode("update").foreachBatch(write)
-               .option("checkpointLocation", f"{work_dir}/_checkpoint"))
-    winners = changes.winning_changes(_read_batches(spark, log, WINNERS))
-    current = changes.apply_winners(base, winners)
-    out = f"{work_dir}/current"
-    current.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    run_to_end(versions.writeStream.foreachBatch(tables.merge).option("checkpointLocation", f"{work_dir}/_checkpoint"))
 
 
 def stream_upsert_post_versions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    work_dir = work_dir or job_dir(spark, "stream_upsert_post_versions", data_dir)
-    versions = table_stream(spark, data_dir, "post_versions", schemas.POST_VERSIONS)
-    return upsert_stream(spark, read_postings(spark, data_dir), versions, work_dir)
+    """The postings, kept current while the change feed is read as a stream."""
+    work_dir = work_dir or input_dir(spark, "stream_upsert_post_versions", data_dir,
+                                     growing=["post_versions*"], fixed=["postings"])
+    tables, base = CurrentTables(spark, f"{work_dir}/tables"), read_postings(spark, data_dir)
+    tables.start(base, base.count())
+    merge_stream(table_stream(spark, data_dir, "post_versions", schemas.POST_VERSIONS), tables, work_dir)
+    return tables.postings()
 
 
 def dedup_stream(versions: DataFrame, work_dir: str) -> DataFrame:
@@ -209,52 +182,15 @@ def dedup_stream(versions: DataFrame, work_dir: str) -> DataFrame:
 
 
 def stream_dedup_post_versions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    work_dir = work_dir or job_dir(spark, "stream_dedup_post_versions", data_dir)
+    work_dir = work_dir or input_dir(spark, "stream_dedup_post_versions", data_dir, growing=["post_versions*"])
     return dedup_stream(table_stream(spark, data_dir, "post_versions", schemas.POST_VERSIONS), work_dir)
 
 
-def scored_stream(spark: SparkSession, versions: DataFrame, work_dir: str) -> DataFrame:
-    """Best answer scores over a change stream, kept current per micro-batch.
-
-    The state of each posting is its winning change (a streaming aggregation
-    in update mode).  Batch ``b`` reads version ``b - 1`` of the posting
-    state and of the scores, recomputes only the questions its changes
-    affect, and writes version ``b`` of both.  A retried batch rewrites its
-    own version from the same inputs.  ``<work_dir>/versions`` lists the
-    finished versions, empty ones too.
-    """
-    state_path, scored_path, done_path = f"{work_dir}/state", f"{work_dir}/scored", f"{work_dir}/versions"
-
-    def finish(version: int) -> None:
-        spark.range(1).write.mode("overwrite").parquet(f"{done_path}/v={version}")
-
-    scores = "id bigint, tags string, high_score int"
-    # version -1 of both tables is empty; rewriting it on a restart is harmless
-    spark.createDataFrame([], WINNERS).write.mode("overwrite").parquet(f"{state_path}/v=-1")
-    spark.createDataFrame([], scores).write.mode("overwrite").parquet(f"{scored_path}/v=-1")
-    finish(-1)
-
-    def live(state: DataFrame) -> DataFrame:
-        return state.where(~F.col("deleted")).select(*POSTING_COLUMNS)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        before = spark.read.parquet(f"{state_path}/v={batch_id - 1}")
-        scored = spark.read.parquet(f"{scored_path}/v={batch_id - 1}")
-        touched = batch.select(*[f.name for f in WINNERS.fields])
-        after = before.join(touched.select("id"), "id", "left_anti").unionByName(touched)
-        after.write.mode("overwrite").parquet(f"{state_path}/v={batch_id}")
-        after = spark.read.parquet(f"{state_path}/v={batch_id}")
-        merged = changes.rescore(scored, live(before), live(after), touched.select("id"))
-        merged.write.mode("overwrite").parquet(f"{scored_path}/v={batch_id}")
-        finish(batch_id)
-
-    run_to_end(winner_stream(versions).writeStream.outputMode("update").foreachBatch(write)
-               .option("checkpointLocation", f"{work_dir}/_checkpoint"))
-    latest = spark.read.parquet(done_path).agg(F.max("v")).first()[0]
-    return spark.read.parquet(f"{scored_path}/v={latest}")
-
-
 def stream_scored_postings(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    work_dir = work_dir or job_dir(spark, "stream_scored_postings", data_dir)
+    """The best answer scores over the postings that the change feed makes, without a snapshot to start from."""
+    work_dir = work_dir or input_dir(spark, "stream_scored_postings", data_dir, growing=["post_versions*"])
+    tables = CurrentTables(spark, f"{work_dir}/tables", scores=True)
     versions = table_stream(spark, data_dir, "post_versions", schemas.POST_VERSIONS)
-    return scored_stream(spark, versions, work_dir)
+    tables.start(spark.createDataFrame([], schemas.POSTINGS), spark.read.parquet(f"{data_dir}/post_versions*.parquet").count())
+    merge_stream(versions, tables, work_dir)
+    return tables.scored()
