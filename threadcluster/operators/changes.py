@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from threadcluster.operators import threads
 from threadcluster.operators.scan import prefix_scan
@@ -94,11 +94,31 @@ def late_post_versions(versions: DataFrame, delay_us: int = 3_600_000_000) -> Da
     minus ``delay_us``.  The running maximum is a distributed prefix scan over
     range slices of the arrival order, so no task holds the whole feed.
     """
-    changes = dedup_post_versions(versions).select(
-        "change_id", "id", "changed_at", "arrived_at",
-        F.unix_micros("changed_at").alias("_event"), F.unix_micros("arrived_at").alias("_arrival"))
-    scanned = prefix_scan(changes, ["_arrival", "change_id"], "_event", "_before", op="max", inclusive=False)
-    watermark = F.col("_before") - F.lit(delay_us)
+    scanned = prefix_scan(_arrivals(dedup_post_versions(versions)), ["_arrival", "change_id"], "_event", "_before",
+                          op="max", inclusive=False)
+    return _behind(scanned, F.col("_before"), delay_us)
+
+
+def late_by_day(arrivals: DataFrame, day: Column, before: dict[int, int], delay_us: int) -> DataFrame:
+    """:func:`late_post_versions` for the ``arrivals`` of some days, each change once.
+
+    ``before`` gives the latest event time (in microseconds) of all days before
+    each ``day``; the first day has none.
+    """
+    scanned = prefix_scan(_arrivals(arrivals).withColumn("_day", day), ["_arrival", "change_id"], "_event", "_before",
+                          op="max", group_cols=["_day"], inclusive=False, bounded_groups=True)
+    earlier = arrivals.sparkSession.createDataFrame([*before.items()], "_day int, _earlier bigint")
+    return _behind(scanned.join(F.broadcast(earlier), "_day", "left"), F.greatest("_before", "_earlier"), delay_us)
+
+
+def _arrivals(changes: DataFrame) -> DataFrame:
+    return changes.select("change_id", "id", "changed_at", "arrived_at",
+                          F.unix_micros("changed_at").alias("_event"), F.unix_micros("arrived_at").alias("_arrival"))
+
+
+def _behind(scanned: DataFrame, latest: Column, delay_us: int) -> DataFrame:
+    """The changes whose event time lies more than the delay before the ``latest`` earlier one."""
+    watermark = latest - F.lit(delay_us)
     return scanned.where(F.col("_event") < watermark).select(
         "change_id", "id", "changed_at", "arrived_at", (watermark - F.col("_event")).alias("behind_us"))
 
