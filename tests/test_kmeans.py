@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
+from threadcluster.config import ClusterConfig
 from threadcluster.operators import kmeans as km
+from threadcluster.operators.nearest import NearestCentroids
+from threadcluster.operators.sampling import collect_seeds
 from threadcluster.plans import points as point_jobs
 from threadcluster.sources.tables import read_centroid_sets, read_points
 
@@ -63,6 +66,27 @@ def test_flat_and_looped_nearest_agree(spark):
     assert flat == looped == brute.assign(np.array([(x, y) for _, x, y in pts]), cents).tolist()
 
 
+@pytest.mark.parametrize("count, span, columns", [(10_000, 60, 5), (10_000, 100_000, 5), (3, 4, 5), (500, 60, 3000)])
+def test_lookup_equals_all_distances(count, span, columns):
+    rng = np.random.default_rng(count + span)
+    cents = [(n * 2, int(x), int(y)) for n, (x, y) in enumerate(rng.integers(-span, span, size=(count, 2)))]
+    x, y = rng.choice(rng.integers(-span, span, columns), 3000), rng.integers(-2 * span, 2 * span, 3000)
+    place, dist = NearestCentroids(cents).find(x, y)
+    far = np.stack([(x - cx) ** 2 + (y - cy) ** 2 for _, cx, cy in cents], 1)
+    assert (place == far.argmin(1)).all() and (dist == far.min(1)).all()
+
+
+def test_cluster_counts_compare_plain_fits(spark, medium_dir):
+    points = read_points(spark, medium_dir)
+    arr = np.array([(r["x"], r["y"]) for r in points.select("x", "y").collect()], dtype=np.int64)
+    got = {r["k"]: tuple(r)[1:] for r in point_jobs.cluster_count_comparison(spark, medium_dir, (15, 45, 50, 15_000_000)).collect()}
+    assert got[50] == got[15_000_000] == (None,) * 4
+    for k in (15, 45):
+        final, history = brute.fit(arr, collect_seeds(points, ClusterConfig(k=k)))
+        dist = np.stack([(arr[:, 0] - cx) ** 2 + (arr[:, 1] - cy) ** 2 for _, cx, cy in final], 1)
+        assert got[k] == (len(history), history[-1][1] < 20, len({*dist.argmin(1)}), dist.min(1).sum())
+
+
 def test_fit_matches_plain_fit_on_real_points(spark, medium_dir):
     points = read_points(spark, medium_dir)
     arr = np.array([(r["x"], r["y"]) for r in points.select("x", "y").collect()], dtype=np.int64)
@@ -100,7 +124,6 @@ def test_resume_continues_from_saved_state(spark, medium_dir, tmp_path):
 
 
 def test_seeding_fails_when_a_label_is_short(spark):
-    from threadcluster.operators.sampling import collect_seeds
     pts = _frame(spark, [(i, 50000 * (i % 15), i) for i in range(30)])
     with pytest.raises(Exception):
         collect_seeds(pts)

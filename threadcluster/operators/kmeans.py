@@ -14,22 +14,24 @@ reach the driver.  The driver loop only carries those k centroids.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 import uuid
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from threadcluster import schemas
-from threadcluster.functions.geometry import squared_distance
 from threadcluster.functions.integers import tdiv
+from threadcluster.operators.nearest import NearestCentroids, nearest_lookup
 
 Centroid = tuple[int, int, int]  # (cluster_id, cx, cy)
 
 # Up to this many centroids the argmin is one flat array expression, which
-# code generation compiles; above it a higher-order function loops over
-# literal arrays, which scales to any k at a lower speed per point.
+# code generation compiles; above it a lookup by intervals takes about the same
+# time per point for any k.
 MAX_FLAT_CENTROIDS = 256
 
 
@@ -88,18 +90,8 @@ def nearest(centroids: Sequence[Centroid], x: str = "x", y: str = "y") -> tuple[
     flat = nearest_sql(centroids, x, y)
     if flat is not None:
         return F.expr(flat[0]), F.expr(flat[1])
-    cents = sorted(centroids)
-    ids = [c[0] for c in cents]
-    cxs = F.lit([c[1] for c in cents]).cast("array<bigint>")
-    cys = F.lit([c[2] for c in cents]).cast("array<bigint>")
-    init = F.struct(F.lit(None).cast("bigint").alias("d"), F.lit(0).alias("i"))
-
-    def better(acc, j):
-        d = squared_distance(F.col(x), F.col(y), F.element_at(cxs, j), F.element_at(cys, j))
-        return F.when(acc["d"].isNull() | (d < acc["d"]), F.struct(d.alias("d"), j.alias("i"))).otherwise(acc)
-
-    best = F.aggregate(F.sequence(F.lit(1), F.lit(len(cents))), init, better)
-    return F.element_at(F.array(*[F.lit(i) for i in ids]), best["i"]), best["d"]
+    found = nearest_lookup(centroids)(F.col(x).cast("bigint"), F.col(y).cast("bigint"))
+    return found["cluster_id"], found["dist"]
 
 
 def assign_clusters(points: DataFrame, centroids: Sequence[Centroid]) -> DataFrame:
@@ -152,6 +144,13 @@ class Step:
     new: list[Centroid]
     shifts: list[int]
 
+    @classmethod
+    def of(cls, iteration: int, old: list[Centroid], sums: dict[int, tuple[int, int, int]]) -> Step:
+        """The step to the means of ``{cluster_id: (n, sum x, sum y)}``; an empty cluster stays."""
+        new = [(cid, _tdiv(sums[cid][1], sums[cid][0]), _tdiv(sums[cid][2], sums[cid][0]))
+               if cid in sums else (cid, cx, cy) for cid, cx, cy in old]
+        return cls(iteration, old, new, [(n[1] - o[1]) ** 2 + (n[2] - o[2]) ** 2 for o, n in zip(old, new)])
+
     @property
     def total_shift(self) -> int:
         return sum(self.shifts)
@@ -267,15 +266,11 @@ def fit(
     weighted.createOrReplaceTempView(view)
     try:
         while True:
-            sums = _step_sums(weighted, view, means, weight)
-            new = [(cid, _tdiv(sums[cid][1], sums[cid][0]), _tdiv(sums[cid][2], sums[cid][0]))
-                   if cid in sums else (cid, cx, cy) for cid, cx, cy in means]
-            shifts = [(n[1] - o[1]) ** 2 + (n[2] - o[2]) ** 2 for o, n in zip(means, new)]
-            steps.append(Step(i, means, new, shifts))
+            steps.append(Step.of(i, means, _step_sums(weighted, view, means, weight)))
+            means = steps[-1].new
             if on_step is not None:
-                on_step(i, new, sum(shifts))
-            means = new
-            if sum(shifts) < eta or i >= max_iter:
+                on_step(i, means, steps[-1].total_shift)
+            if steps[-1].total_shift < eta or i >= max_iter:
                 break
             i += 1
     finally:
@@ -283,6 +278,52 @@ def fit(
     return KMeansFit(means, steps, eta)
 
 
+def sums_together(weighted: DataFrame, fits: dict[int, list[Centroid]]) -> dict[int, dict[int, tuple[int, ...]]]:
+    """For each of several fits ``{cluster_id: (n, sum x, sum y, sum of squared distances)}``, in one scan.
+
+    ``weighted`` has the columns ``x, y, w``.  A task sends one row for each
+    cluster that it has points of.
+    """
+    tables = {k: NearestCentroids(centroids) for k, centroids in fits.items()}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {k: np.zeros((4, len(t.ids)), np.int64) for k, t in tables.items()}
+        for batch in batches:
+            x, y, w = (batch[c].to_numpy() for c in ("x", "y", "w"))
+            for k, table in tables.items():
+                place, dist = table.find(x, y)
+                for total, values in zip(sums[k], (w, x * w, y * w, dist * w)):
+                    np.add.at(total, place, values)
+        for k, table in tables.items():
+            used = np.flatnonzero(sums[k][0])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(used), k)), pa.array(table.ids[used]), *map(pa.array, sums[k][:, used])],
+                ["k", "cluster_id", "n", "sx", "sy", "dist"])
+
+    columns = [F.col(c).cast("bigint").alias(c) for c in ("x", "y", "w")]
+    parts = weighted.select(*columns).mapInArrow(
+        run, "k long, cluster_id long, n long, sx long, sy long, dist long")
+    found: dict[int, dict[int, tuple[int, ...]]] = {k: {} for k in fits}
+    for r in parts.groupBy("k", "cluster_id").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "dist")]).collect():
+        found[r["k"]][r["cluster_id"]] = tuple(r[2:])
+    return found
+
+
+def fit_together(weighted: DataFrame, seeds: dict[int, list[Centroid]], eta: float = 20.0,
+                 max_iter: int = 120) -> dict[int, KMeansFit]:
+    """:func:`fit` from several sets of seeds; each Spark job makes one step for every fit that still runs."""
+    fits = {k: KMeansFit(sorted(own), eta=eta) for k, own in seeds.items()}
+    running = {k: f.centroids for k, f in fits.items()}
+    iteration = 1
+    while running:
+        for k, sums in sums_together(weighted, running).items():
+            fits[k].steps.append(Step.of(iteration, running[k], sums))
+            fits[k].centroids = fits[k].steps[-1].new
+        running = {k: fits[k].centroids for k in running if not fits[k].converged and iteration < max_iter}
+        iteration += 1
+    return fits
+
+
 def cached(df: DataFrame) -> DataFrame:
     """Keep ``df`` in memory (spilling to disk) for the loop; lost blocks are
     recomputed from its short lineage."""

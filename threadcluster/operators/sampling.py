@@ -9,6 +9,8 @@ rows sends only ``n`` rows per task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from threadcluster.config import DEFAULT, ClusterConfig
@@ -89,6 +91,24 @@ def collect_seeds(points: DataFrame, config: ClusterConfig = DEFAULT) -> list[tu
     return [(int(r["cluster_id"]), int(r["cx"]), int(r["cy"])) for r in rows]
 
 
+def collect_seeds_for(points: DataFrame, ks: Sequence[int],
+                      config: ClusterConfig = DEFAULT) -> dict[int, list[tuple[int, int, int]]]:
+    """:func:`collect_seeds` for several numbers of clusters, from one sample.
+
+    A label's seeds for a smaller k are the first of those for a larger one.  A
+    k that can't be seeded is missing from the result.
+    """
+    labels = len(config.labels)
+    counts = [r["count"] for r in points.groupBy("x").count().limit(labels + 1).collect()]
+    fitting = [k for k in ks if len(counts) == labels and k > 0 and k % labels == 0 and k // labels <= min(counts)]
+    if not fitting:
+        return {}
+    sample = sorted((r["x"], r["sample_rank"], r["y"])
+                    for r in sample_stratified(points, max(fitting) // labels, config.seed).collect())
+    return {k: [(n, int(x), int(y)) for n, (x, _, y) in enumerate(s for s in sample if s[1] <= k // labels)]
+            for k in fitting}
+
+
 def collect_reservoir_seeds(points: DataFrame, config: ClusterConfig = DEFAULT,
                             seed: int = 42) -> list[tuple[int, int, int]]:
     """Seeds drawn at random per label column, numbered by x, then draw order.

@@ -9,6 +9,7 @@ gives exactly the same sizes, means and medians.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -176,6 +177,30 @@ def kmeans_convergence_summary(spark: SparkSession, data_dir: str, config: Clust
     return fit_points(spark, data_dir, config).summary_frame(spark)
 
 
+def cluster_count_comparison(spark: SparkSession, data_dir: str, ks: Sequence[int] = (15, 30, 45, 60, 75, 90),
+                             config: ClusterConfig = DEFAULT) -> DataFrame:
+    """How tightly fits with different numbers of clusters hold the points, to choose k.
+
+    One row per k: ``steps``, ``converged``, ``n_clusters`` with at least one
+    point, and ``total_dist``, the squared distances of all points to their
+    centroids summed.  A k that can't be seeded has nulls.
+    """
+    points = km.cached(read_points(spark, data_dir))
+    try:
+        seeds = sampling.collect_seeds_for(points, ks, config)
+        weighted = km.cached_weights(points)
+    finally:
+        points.unpersist()
+    try:
+        fits = km.fit_together(weighted, seeds, config.eta, config.max_iter)
+        last = km.sums_together(weighted, {k: f.centroids for k, f in fits.items()}) if fits else {}
+    finally:
+        weighted.unpersist()
+    rows = [(k, len(fits[k].steps), fits[k].converged, len(last[k]), sum(s[3] for s in last[k].values()))
+            if k in fits else (k, None, None, None, None) for k in ks]
+    return spark.createDataFrame(rows, "k int, steps int, converged boolean, n_clusters int, total_dist bigint")
+
+
 def save_fit_state(spark: SparkSession, state_dir: str, iteration: int,
                    centroids: list[km.Centroid], total_shift: int) -> None:
     """Write the centroids and shift of step ``iteration`` to ``state_dir/step=<i>``.
@@ -254,6 +279,8 @@ def empty_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    out = save(out, spark, "empty_clusters")
+    weighted.unpersist()
     return out
 
 
