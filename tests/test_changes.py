@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import spark_rows
 from threadcluster.operators import changes, threads
-from threadcluster.operators.scan import SLICE, slice_rows
+from threadcluster.operators.scan import SLICE, next_value, slice_rows
 
 POSTINGS = "posting_type int, id bigint, accepted_answer bigint, parent_id bigint, score int, tags string"
 VERSIONS = ("change_id bigint, id bigint, posting_type int, accepted_answer bigint, parent_id bigint, score int, "
@@ -98,3 +98,17 @@ def test_history_at_a_moment_is_the_snapshot_of_then(base, feed, moment):
     held = history.where((F.col("valid_from").isNull() | (F.col("valid_from") <= F.lit(moment)))
                          & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(moment))))
     assert spark_rows(held.drop("valid_from", "valid_to")) == spark_rows(changes.postings_as_of(base, feed, moment))
+
+
+def test_a_posting_with_most_changes_spreads_over_slices(spark):
+    """Made-up feed in which one posting has nearly all changes."""
+    rows = [(n, 1 if n % 10 else n, 1, None, None, n, None, False, t(1 + n % 25, n % 24), t(27)) for n in range(400)]
+    feed = spark.createDataFrame(rows, VERSIONS)
+    assert slice_rows(feed, ["id", "changed_at", "change_id"], 8).where("id = 1").select(SLICE).distinct().count() > 4
+    want = set()
+    for posting in {r[1] for r in rows}:
+        own = sorted((r[8], r[0]) for r in rows if r[1] == posting)
+        ends = [moment for moment, _ in own[1:]] + [None]
+        want |= {(posting, change, end) for (_, change), end in zip(own, ends)}
+    found = next_value(feed, ["id"], ["changed_at", "change_id"], "changed_at", "valid_to")
+    assert {(r["id"], r["change_id"], r["valid_to"]) for r in found.collect()} == want

@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from threadcluster.operators import threads
-from threadcluster.operators.scan import prefix_scan
+from threadcluster.operators.scan import next_value, prefix_scan
 from threadcluster.schemas import POSTING_COLUMNS
 
 STATE_FIELDS = ["posting_type", "accepted_answer", "parent_id", "score", "tags", "deleted"]
@@ -166,8 +166,7 @@ def postings_history(base: DataFrame, versions: DataFrame) -> DataFrame:
     still hold.  A deletion ends a state and gives none, and a change that is
     replaced at its own moment never held.
     """
-    following = Window.partitionBy("id").orderBy("changed_at", "change_id")
-    held = (dedup_post_versions(versions).withColumn("valid_to", F.lead("changed_at").over(following))
+    held = (next_value(dedup_post_versions(versions), ["id"], ["changed_at", "change_id"], "changed_at", "valid_to")
             .where(~F.col("deleted") & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("changed_at"))))
             .select(*POSTING_COLUMNS, F.col("changed_at").alias("valid_from"), "valid_to"))
     first = versions.groupBy(F.col("id").alias("changed_id")).agg(F.min("changed_at").alias("valid_to"))

@@ -54,17 +54,20 @@ def vector_postings(postings: DataFrame, config: ClusterConfig = DEFAULT, on_inv
     )
 
 
-def check_row_count(points: DataFrame, expected: int | None = None) -> DataFrame:
-    """One row ``actual, expected, ok``; ok when expected is null or equal."""
-    actual = F.count(F.lit(1))
+def check_row_count(points: DataFrame, expected: int | None = None, weight: str | None = None) -> DataFrame:
+    """One row ``actual, expected, ok``; ok when expected is null or equal.
+
+    ``weight`` names a column that says how many points a row stands for.
+    """
+    actual = F.sum(weight) if weight else F.count(F.lit(1))
     exp = F.lit(expected).cast("bigint")
     return points.agg(actual.alias("actual")).select(
         "actual", exp.alias("expected"), (exp.isNull() | (F.col("actual") == exp)).alias("ok"))
 
 
-def require_row_count(points: DataFrame, expected: int | None) -> DataFrame:
+def require_row_count(points: DataFrame, expected: int | None, weight: str | None = None) -> DataFrame:
     """Run :func:`check_row_count` and fail the job unless ok."""
-    checked = check_row_count(points, expected)
+    checked = check_row_count(points, expected, weight)
     row = checked.first()
     if not row["ok"]:
         raise ValueError(f"incorrect number of points: {row['actual']}, expected {row['expected']}")

@@ -1,4 +1,4 @@
-"""Distributed prefix scans: running sums and running maxima in a global order.
+"""Distributed prefix scans: running sums, running maxima and next values in a global order.
 
 A window ``ORDER BY`` without ``PARTITION BY`` moves every row into one task,
 and a window partitioned by a hot group does the same for that group.  The
@@ -34,6 +34,29 @@ def slice_rows(df: DataFrame, order_cols: Sequence[str], slices: int) -> DataFra
     return df.repartitionByRange(slices, *order_cols).withColumn(SLICE, F.spark_partition_id()).checkpoint()
 
 
+def next_value(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], value: str, out: str,
+               slices: int | None = None) -> DataFrame:
+    """Add ``out``: the ``value`` of the next row of the same group, null on its last row.
+
+    Slices are ranges of ``(group_cols, order_cols)``, so a hot group spans many of
+    them.  The row after a slice's last one is the first row of the next slice, and
+    one such row for each slice is all that is sent around.
+    """
+    slices = slices or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    sliced = slice_rows(df, [*group_cols, *order_cols], slices)
+    following = Window.partitionBy(SLICE, *group_cols).orderBy(*order_cols)
+    firsts = sliced.groupBy(SLICE).agg(F.min(F.struct(*group_cols, *order_cols, F.col(value).alias("_next"))).alias("_first"))
+    after = firsts.select(SLICE, F.lead("_first").over(Window.orderBy(SLICE)).alias("_after"))
+    same = F.lit(True)
+    for c in group_cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"_after.{c}"))
+    return (sliced.withColumn(LOCAL, F.lead(value).over(following))
+            .withColumn("_last", F.lead(F.lit(1)).over(following).isNull())
+            .join(F.broadcast(after), SLICE, "left")
+            .withColumn(out, F.when(F.col("_last"), F.when(same, F.col("_after._next"))).otherwise(F.col(LOCAL)))
+            .drop(SLICE, LOCAL, "_last", "_after"))
+
+
 def prefix_scan(
     df: DataFrame,
     order_cols: Sequence[str],

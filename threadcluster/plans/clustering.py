@@ -59,10 +59,10 @@ def cluster_points(points: DataFrame, config: ClusterConfig = DEFAULT, expected:
     """
     points = km.cached(points)
     try:
-        if expected is not None:
-            require_row_count(points, expected)
-        seeds = seeds if seeds is not None else collect_seeds(points, config)
         weighted = km.cached_weights(points)
+        if expected is not None:  # counted on the distinct points, so the check costs no scan of its own
+            require_row_count(weighted, expected, weight="w")
+        seeds = seeds if seeds is not None else collect_seeds(points, config)
     except Exception:
         points.unpersist()
         raise

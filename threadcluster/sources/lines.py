@@ -11,6 +11,7 @@ the typed postings or the quarantine with its reason.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from threadcluster import schemas
@@ -109,20 +110,25 @@ PARSED = T.StructType([
 ])
 
 
-def write_parsed_lines(lines: DataFrame, path: str, value_col: str = "value") -> None:
+REFUSED = "rejected posting line"
+
+
+def write_parsed_lines(lines: DataFrame, path: str, value_col: str = "value", strict: bool = False) -> None:
     """Parse every line once and write one table partitioned by outcome.
 
     A single scan of the dump feeds both the typed postings
     (``outcome=valid``) and the quarantine (the other outcomes); rejected
     lines keep their raw text, valid ones do not store it twice.
+    ``strict`` fails the job at the first rejected line instead.
     """
     parsed = parse_lines(lines, value_col)
     rejected = F.col("reason").isNotNull()
+    refused = F.raise_error(F.concat(F.lit(f"{REFUSED} ("), "reason", F.lit("): "), "line")).cast("string")
     parsed.select(
         *schemas.POSTING_COLUMNS,
         F.when(rejected, F.col("line")).alias("line"),
         "reason",
-        F.coalesce(F.col("reason"), F.lit(VALID)).alias("outcome"),
+        F.when(rejected, refused if strict else F.col("reason")).otherwise(VALID).alias("outcome"),
     ).write.mode("overwrite").partitionBy("outcome").parquet(path)
 
 
@@ -141,14 +147,14 @@ def ingest_lines(lines: DataFrame, path: str, on_invalid: str = "drop",
                  value_col: str = "value") -> tuple[DataFrame, DataFrame]:
     """Write the parsed dump to ``path``; return its postings and rejects.
 
-    ``on_invalid='error'`` fails the job when any line was rejected.
+    ``on_invalid='error'`` fails the job at the first rejected line.
     """
     if on_invalid not in ("drop", "error"):
         raise ValueError("on_invalid must be 'drop' or 'error'")
-    write_parsed_lines(lines, path, value_col)
-    postings, rejects = read_parsed_lines(lines.sparkSession, path)
-    if on_invalid == "error":
-        bad = rejects.limit(1).collect()
-        if bad:
-            raise ValueError(f"rejected posting line ({bad[0]['reason']}): {bad[0]['line']!r}")
-    return postings, rejects
+    try:
+        write_parsed_lines(lines, path, value_col, strict=on_invalid == "error")
+    except PySparkException as err:
+        if REFUSED not in str(err):
+            raise
+        raise ValueError(str(err)[str(err).index(REFUSED):].splitlines()[0]) from err
+    return read_parsed_lines(lines.sparkSession, path)
