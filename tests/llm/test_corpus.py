@@ -99,14 +99,32 @@ def test_mix_meets_capped_targets(docs, empty):
     assert sum(targets.values()) == pytest.approx(1.5 * sum(targets))
     for size, target in targets.items():
         assert target <= 2 * size + 1e-6
-        assert sum(r["taken"] for r in rows if r["source_size"] == size) == pytest.approx(target, abs=2)
+        own = [r for r in rows if r["source_size"] == size]
+        # Documents stay whole, so half of the one at the cut can be missing or too much.
+        assert sum(r["taken"] for r in own) == pytest.approx(target, abs=max(r["size"] for r in own) / 2 + 1)
+        assert all(r["taken"] in (0, r["size"], 2 * r["size"]) for r in own)
     assert all(r["taken"] <= 2 * r["size"] for r in rows)
     mixed = mixing.mix(docs)
     assert mixed.columns == docs.columns
     assert mixed.agg(F.sum(mixing.word_count())).first()[0] == sum(r["taken"] for r in rows)
+    assert {r["text"] for r in mixed.collect()} <= {*TEXTS, "no id"}
     assert mixing.mix(empty).count() == 0
 
 
+def test_targets_equal_plain_water_filling(spark):
+    rng = random.Random(4)
+    sizes = {f"s{n:02}": rng.choice([10, 100, 5000, 100_000]) for n in range(20)}
+    sources = spark.createDataFrame([*sizes.items()], "source string, source_size long")
+    weight = {s: (5, 2, 1)[n % 3] for n, s in enumerate(sizes)}
+    want, budget, free = {}, 1.5 * sum(sizes.values()), {*sizes}
+    while above := {s for s in free if budget * weight[s] / sum(weight[f] for f in free) > 2 * sizes[s]}:
+        want |= {s: 2 * sizes[s] for s in above}
+        free -= above
+        budget -= sum(2 * sizes[s] for s in above)
+    want |= {s: budget * weight[s] / sum(weight[f] for f in free) for s in free}
+    assert {r["source"]: r["target"] for r in mixing.source_targets(sources).collect()} == pytest.approx(want)
+
+
 def test_token_files_round_trip(spark, docs, empty, tmp_path):
     from tokenizers import Tokenizer
 

@@ -4,8 +4,8 @@ Every source has a weight and shares a word budget by it.  A source that would
 be repeated more often than allowed is clamped at that limit, and the excess is
 shared by weight among the others until none is above its limit.  A source's
 target is then met by whole repetitions of all its documents and, for the
-fraction that is left, by documents in the order of a seeded hash; the document
-at the cut gives only its first words.
+fraction that is left, by documents in the order of a seeded hash.  Documents stay
+whole: the one at the cut is taken if that lands nearer to the target.
 """
 
 from __future__ import annotations
@@ -20,9 +20,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
-# The order of a source's documents is cut into 2**10 slices, so that no task
-# ever sorts a whole source.
-SLICE_BITS = 10
+SLICE_ROWS = 50_000  # documents of one slice of a source's order, about; a task sorts one slice at a time
 
 
 def word_count() -> Column:
@@ -67,11 +65,11 @@ def plan_mix(docs: DataFrame, seed: int = 0, weights=WEIGHTS, budget_share: floa
 
     Columns: ``source``, ``source_size`` and ``target`` (words), ``rounds``
     (whole repetitions of every document), ``cut`` (the place in the seeded
-    order up to which documents are taken once more; null: none) and
-    ``cut_words`` (the words that the document at the cut gives).
+    order before which documents are taken once more; null: none) and
+    ``cut_taken`` (whether the document at the cut is taken too).
     """
     sized = docs.select("source", word_count().alias("size"), _place(seed).alias("place")).checkpoint()
-    slice_no = F.shiftright("place", 64 - SLICE_BITS)
+    slice_no = F.shiftright("place", 63 - (sized.count() // SLICE_ROWS).bit_length())
     slices = (sized.groupBy("source", slice_no.alias("slice")).agg(F.sum("size").alias("words"))).checkpoint()
     targets = source_targets(slices.groupBy("source").agg(F.sum("words").alias("source_size")),
                              weights, budget_share, max_epochs)
@@ -92,13 +90,13 @@ def plan_mix(docs: DataFrame, seed: int = 0, weights=WEIGHTS, budget_share: floa
     by_place = Window.partitionBy("source").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     reached = F.broadcast(reached) if is_small(targets) else reached  # at most one row per source
     cuts = (sized.join(reached, F.col("source").eqNullSafe(F.col("of_source")) & (slice_no == F.col("of_slice")))
-            .groupBy("source", "place", "wanted").agg(F.sum("size").alias("words"), F.count("*").alias("rows"))
+            .groupBy("source", "place", "wanted").agg(F.sum("size").alias("words"))
             .withColumn("upto", F.sum("words").over(by_place))
             .where("upto >= wanted and upto - words < wanted")
             .select(F.col("source").alias("of_source"), F.col("place").alias("cut"),
-                    F.floor((F.col("wanted") - F.col("upto") + F.col("words")) / F.col("rows")).alias("cut_words")))
+                    ((F.col("wanted") - F.col("upto")) * 2 + F.col("words") >= 0).alias("cut_taken")))
     return (targets.join(cuts, F.col("source").eqNullSafe(F.col("of_source")), "left")
-            .select("source", "source_size", "target", "rounds", "cut", "cut_words").checkpoint())
+            .select("source", "source_size", "target", "rounds", "cut", "cut_taken").checkpoint())
 
 
 def _planned(docs: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
@@ -106,8 +104,8 @@ def _planned(docs: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), F.col("source").alias("own_source"), word_count().alias("size"),
                        _place(seed).alias("place"))
     plan = F.broadcast(plan) if is_small(plan) else plan
-    extra = (F.when(F.col("place") < F.col("cut"), F.col("size"))
-             .when(F.col("place") == F.col("cut"), F.least("size", "cut_words")).otherwise(F.lit(0)))
+    taken = (F.col("place") < F.col("cut")) | ((F.col("place") == F.col("cut")) & F.col("cut_taken"))
+    extra = F.when(taken, F.col("size")).otherwise(F.lit(0))
     return (rows.join(plan, F.col("own_source").eqNullSafe(F.col("source")))
             .withColumn("extra", extra.cast("long")))
 
@@ -127,16 +125,8 @@ def mix_sizes(docs: DataFrame, seed: int = 0, **how) -> DataFrame:
 def mix(docs: DataFrame, seed: int = 0, **how) -> DataFrame:
     """The mix itself: rows of ``docs``, repeated as planned, with their own columns.
 
-    The document at a source's cut comes with its first words only, and with
-    ``n_chars`` to match where there is such a column.  Wordless texts are left out.
+    Texts come whole.  Wordless ones are left out.
     """
-    planned = _planned(docs, plan_mix(docs, seed, **how), seed)
-    takes = F.concat(F.array_repeat(F.col("size"), F.col("rounds").cast("int")), F.array("extra"))
-    taken = planned.select("row", "size", F.explode(takes).alias("words")).where("words > 0")
-    words = F.regexp_extract_all("row.text", F.lit(rf"[\x20\x09-\x0D]*{WORD_PATTERN}"), F.lit(0))
-    part = F.array_join(F.slice(words, F.lit(1), F.col("words").cast("int")), "")
-    text = F.when(F.col("words") == F.col("size"), F.col("row.text")).otherwise(part)
-    row = F.col("row").withField("text", text)
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
-    return taken.select(row.alias("row")).select("row.*")
+    planned = _planned(docs, plan_mix(docs, seed, **how), seed).where("size > 0")
+    times = F.col("rounds").cast("int") + (F.col("extra") > 0).cast("int")
+    return planned.select("row", F.explode(F.array_repeat(F.lit(1), times))).select("row.*")
