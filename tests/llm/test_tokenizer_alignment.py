@@ -52,8 +52,8 @@ def test_alignment_equals_a_plain_loop(spark, paths, block, monkeypatch):
 
     a_model, b_model = Tokenizer.from_file(paths[0]), SentencePieceProcessor(model_file=paths[1])
     a_model.encode_special_tokens = True
-    a_bytes = alignment.byte_level_tokenizer(paths[0])._tokens
-    b_bytes = alignment.piece_tokenizer(paths[1])._tokens
+    a_bytes = alignment.byte_level_tokenizer(paths[0]).tokens
+    b_bytes = alignment.piece_tokenizer(paths[1]).tokens
     linked, tokens = {}, {}
     for n, text in enumerate(texts):
         a = a_model.encode(" " + (text or ""), add_special_tokens=False).ids if text else []

@@ -17,6 +17,7 @@ import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -29,12 +30,16 @@ from pyspark.sql import functions as F
 from threadcluster.llm.pieces import split_pieces, tokenizer_file
 
 BLOCK_PAIRS = 4_000_000   # pairs of ids whose counts are sent to the tasks at once
-CACHED_PIECES = 400_000   # a worker process remembers so many for each tokenizer, then starts afresh
-BATCH_SIZE = 1 << 20       # bytes of text that are aligned together
+CACHED_PIECES = 250_000   # a worker process remembers so many, then starts afresh
+BATCH_SIZE = 1 << 18       # bytes of text that are aligned together
 COUNTED_PAIRS = 1_000_000  # held by a task before it passes their counts on
 
 _ID = np.int64(1) << 32  # a pair of ids as one number: a * 2**32 + b
-_OTHER = 0xFFFFFFFF      # stands for a piece whose tokens don't spell it
+_OTHER = -1  # stands for a piece whose tokens don't spell it
+
+
+def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.astype(np.int32)))
 
 
 class Tokenizer:
@@ -42,23 +47,50 @@ class Tokenizer:
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], tokens: list[bytes]):
         self._encode = encode
-        self._tokens = tokens
-        self._known: dict[bytes, bytes] = {}
+        self.tokens = tokens
+        self._spelling = pa.array(tokens, pa.large_binary())
         self.lengths = np.array([*map(len, tokens)], np.int64)
+        self.kind = np.dtype("<u2" if len(tokens) <= 1 << 16 else "<u4")  # in which ids are stored
+
+    def ids(self, pieces: list[bytes]) -> pa.ListArray:
+        """The ids of each piece, or only _OTHER if its tokens don't spell it."""
+        found = self._encode([p.decode() for p in pieces])
+        lists = _lists(np.fromiter(chain.from_iterable(found), np.int32), np.cumsum([0, *map(len, found)]))
+        spelt = self._spelling.take(lists.values).buffers()[2]
+        lengths = np.cumsum(np.append(0, self.lengths[lists.values.to_numpy()]))[lists.offsets.to_numpy()]
+        if np.array_equal(lengths, np.cumsum([0, *map(len, pieces)])) and spelt == pa.py_buffer(b"".join(pieces)):
+            return lists
+        return pa.array([ids if b"".join(self.tokens[n] for n in ids) == piece else [_OTHER]
+                         for ids, piece in zip(found, pieces)], lists.type)
+
+
+class PieceMemory:
+    """Encodes pieces by several tokenizers and remembers up to CACHED_PIECES of them, then starts afresh."""
+
+    def __init__(self, *tokenizers: Tokenizer):
+        self.tokenizers = tokenizers
+        self._forget()
 
-    def ids(self, pieces: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all pieces in a row, and how many come before each piece and after the last."""
+    def _forget(self) -> None:
+        self._places: dict[bytes, int] = {}
+        self._ids = [pa.array([], pa.list_(pa.int32())) for _ in self.tokenizers]
+
+    def ids(self, pieces: pa.DictionaryArray) -> list[pa.ListArray]:
+        """The ids of every piece, for each tokenizer."""
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > CACHED_PIECES:
-            self._known = {}
-        new = [p for p in distinct if p not in self._known]
-        for piece, ids in zip(new, self._encode([p.decode() for p in new])):
-            same = b"".join(self._tokens[n] for n in ids) == piece
-            self._known[piece] = np.array(ids if same else [_OTHER], "<u4").tobytes()
-        found = pa.array([self._known[p] for p in distinct], pa.large_binary()).take(pieces.indices)
-        _, ends, data = found.buffers()
-        ends = np.frombuffer(ends, np.int64)[:len(found) + 1] // 4 if len(found) else np.zeros(1, np.int64)
-        return np.frombuffer(data or b"", "<u4")[:ends[-1]].astype(np.int64), ends
+        if len(self._places) > CACHED_PIECES:
+            self._forget()
+        if new := [p for p in distinct if p not in self._places]:
+            self._places.update(zip(new, range(len(self._places), len(self._places) + len(new))))
+            self._ids = [pa.concat_arrays([ids, t.ids(new)]) for ids, t in zip(self._ids, self.tokenizers)]
+        places = pa.array([self._places[p] for p in distinct], pa.int64()).take(pieces.indices)
+        return [ids.take(places) for ids in self._ids]
+
+
+@lru_cache(maxsize=1)
+def _memory(a_path: str, b_path: str) -> PieceMemory:
+    """One memory for each worker process."""
+    return PieceMemory(byte_level_tokenizer(a_path), piece_tokenizer(b_path))
 
 
 @lru_cache(maxsize=2)
@@ -175,36 +207,47 @@ def _slices(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch
             yield batch.slice(first, end - first)
 
 
-def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.astype(np.int32)))
+def _packed(values: np.ndarray, ends: np.ndarray, kind: np.dtype) -> pa.Array:
+    """One binary value for each stretch of ``values``; ids take far less room so than as arrays."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [
+        None, pa.py_buffer((ends * kind.itemsize).astype(np.int32)), pa.py_buffer(values.astype(kind))])
+
+
+def _unpacked(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a packed column in a row, and how many come before each stretch and after the last."""
+    _, ends, data = column.buffers()
+    ends = np.frombuffer(ends, np.int32)[column.offset:column.offset + len(column) + 1]
+    data = np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]]
+    return np.frombuffer(data.tobytes(), kind).astype(np.int64), (ends - ends[0]).astype(np.int64) // kind.itemsize
 
 
 def encode_twice(docs: DataFrame, tokenizer_dir: str | None = None, a_name: str = "byte_bpe_50k.json",
                  b_name: str = "piece_bpe_32k.model") -> DataFrame:
     """``doc_id`` and the tokens ``a_ids`` and ``b_ids`` of a space and the text by two tokenizers.
 
-    Both are empty for a null or empty text, and for one that a tokenizer doesn't
-    give back byte for byte.
+    Both are packed as little-endian unsigned integers, of 16 bits if the vocabulary
+    allows it and else of 32.  They are empty for a null or empty text, and for one
+    that a tokenizer doesn't give back byte for byte.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = (byte_level_tokenizer(tokenizer_file(tokenizer_dir, a_name)),
-                      piece_tokenizer(tokenizer_file(tokenizer_dir, b_name)))
+        memory = _memory(tokenizer_file(tokenizer_dir, a_name), tokenizer_file(tokenizer_dir, b_name))
         space, nothing = pa.scalar(" "), pa.scalar("")
         for whole in batches:
             for batch in _slices(whole, pc.fill_null(pc.binary_length(whole["text"]), 0).to_numpy()):
                 texts = batch["text"].fill_null("")
                 pieces, bounds = common_pieces(pc.binary_join_element_wise(space, texts, nothing))
-                found = [(ids, ends[bounds]) for ids, ends in (t.ids(pieces) for t in tokenizers)]
+                found = [(ids.flatten().to_numpy(), np.append(0, np.cumsum(ids.value_lengths().to_numpy()))[bounds])
+                         for ids in memory.ids(pieces)]
                 good = pc.binary_length(texts).to_numpy() > 0
                 for ids, ends in found:
                     wrong = np.concatenate([[0], np.cumsum(ids == _OTHER)])
                     good &= wrong[ends[1:]] == wrong[ends[:-1]]
-                lists = [_lists(ids[np.repeat(good, np.diff(ends))], np.append(0, np.cumsum(np.diff(ends) * good)))
-                         for ids, ends in found]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], *lists], ["doc_id", "a_ids", "b_ids"])
+                packed = [_packed(ids[np.repeat(good, np.diff(ends))], np.append(0, np.cumsum(np.diff(ends) * good)), t.kind)
+                          for (ids, ends), t in zip(found, memory.tokenizers)]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], *packed], ["doc_id", "a_ids", "b_ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, a_ids array<int>, b_ids array<int>")
+        run, "doc_id long, a_ids binary, b_ids binary")
 
 
 @dataclass
@@ -222,9 +265,7 @@ class Aligned:
 
     @classmethod
     def of(cls, batch: pa.RecordBatch, a: Tokenizer, b: Tokenizer) -> Aligned:
-        a_ids, b_ids = (batch[c].flatten().to_numpy().astype(np.int64) for c in ("a_ids", "b_ids"))
-        a_bounds, b_bounds = (np.append(0, np.cumsum(pc.list_value_length(batch[c]).to_numpy()))
-                              for c in ("a_ids", "b_ids"))
+        (a_ids, a_bounds), (b_ids, b_bounds) = _unpacked(batch["a_ids"], a.kind), _unpacked(batch["b_ids"], b.kind)
         overlaps = Overlaps.of(np.cumsum(a.lengths[a_ids]), np.cumsum(b.lengths[b_ids]))
         link_pairs, pairs = pd.factorize(a_ids[overlaps.a_links] * _ID + b_ids[overlaps.b_links])
         bounds = np.searchsorted(overlaps.a_links, a_bounds)
@@ -233,8 +274,9 @@ class Aligned:
 
 def _aligned(batches: Iterator[pa.RecordBatch], paths: list[str]) -> Iterator[tuple[pa.RecordBatch, Aligned]]:
     tokenizers = byte_level_tokenizer(paths[0]), piece_tokenizer(paths[1])
+    _memory.cache_clear()  # this worker may have encoded before; its pieces are no longer needed
     for whole in batches:
-        for batch in _slices(whole, pc.list_value_length(whole["a_ids"]).to_numpy() * 4):
+        for batch in _slices(whole, pc.binary_length(whole["a_ids"]).to_numpy() * 2):
             yield batch, Aligned.of(batch, *tokenizers)
 
 
@@ -334,7 +376,7 @@ def _weigh(table, paths: list[str], last: bool):
             if last:
                 size = int(max(found.a_ids.max(initial=0), found.b_ids.max(initial=0))).bit_length()
                 texts = _marked_ids(1 << max(size, 16))
-                own = (*[pa.nulls(len(batch), pa.list_(pa.int32()))] * 2, _groups(found, texts, len(texts) // 4))
+                own = (*[pa.nulls(len(batch), pa.binary())] * 2, _groups(found, texts, len(texts) // 4))
             n_groups = np.diff(np.searchsorted(found.overlaps.a_groups, found.a_bounds, "right"))
             numbers = [np.diff(found.a_bounds), np.diff(found.b_bounds), n_groups, np.diff(found.bounds), n_best, count_sum]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *own, *[pa.array(n, pa.int64()) for n in numbers]],
