@@ -141,6 +141,25 @@ def test_token_files_round_trip(spark, docs, empty, tmp_path):
     assert token_files.read_documents(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_any_token_is_read_by_its_position(spark, tmp_path, monkeypatch):
+    docs = spark.range(10_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    path, coalesce = str(tmp_path / "ids"), "spark.sql.adaptive.coalescePartitions.enabled"
+    monkeypatch.setattr(token_files, "SEGMENT_TOKENS", 2)
+    spark.conf.set(coalesce, "false")
+    try:
+        token_files.write_token_ids(docs, path)
+    finally:
+        spark.conf.unset(coalesce)
+    segments = spark.read.parquet(path).orderBy("part", "segment").collect()
+    ids = np.concatenate([token_files.unpack(s["levels"]) for s in segments])
+    assert 1 < len({s["part"] for s in segments}) < len(segments)
+    for position in (0, len(ids) - 1, *random.Random(1).sample(range(len(ids)), 6)):
+        assert token_files.read_token(spark, path, position) == ids[position]
+    for position in (-1, len(ids)):
+        with pytest.raises(IndexError):
+            token_files.read_token(spark, path, position)
+
+
 def test_packed_tokens_are_addressable():
     ids = np.random.default_rng(0).integers(0, 70_000, 5000).astype("<u4")
     levels = token_files.pack(ids)
@@ -267,8 +286,8 @@ def test_quality_is_learned_from_all_lines(spark):
     assert bad < 0.3 < 0.7 < good
 
 
-@pytest.mark.parametrize("label, least", [("quality", 0.95), ("toxic", 0.85)])
-def test_held_out_labels(spark, medium_dir, docs, label, least):
+@pytest.mark.parametrize("label, least", [("quality", 0.95), ("toxic", 0.95)])
+def test_held_out_labels(spark, medium_dir, docs, empty, label, least):
     table, labels = (spark.read.parquet(f"{medium_dir}/{t}.parquet") for t in ("documents", "labels"))
     held = F.col("doc_id") % 4 == 0
     learn, score = {"quality": (quality.learn_field, quality.score_quality),
@@ -277,5 +296,25 @@ def test_held_out_labels(spark, medium_dir, docs, label, least):
     found = score(table, model).join(labels, "doc_id").where(held & F.col(label).isNotNull())
     assert found.where((F.col("score") >= 0.3).cast("int") == F.col(label)).count() >= least * found.count()
     assert score(docs, model).where("score between 0 and 1").count() == docs.count()
+    assert score(empty, model).count() == 0
     untrained = learn(table, labels.limit(0), ~held)
     assert score(docs, untrained).where("score between 0 and 1").count() == docs.count()
+
+
+def test_every_learned_insult_counts(spark):
+    """150 made-up insults, far more than a text holds, whole or broken by a space or a mark."""
+    rng = random.Random(3)
+    plain = ["".join(rng.choices("aeinorst", k=rng.randint(2, 7))) for _ in range(400)]
+    insults = ["".join(rng.choices("bcdfghjklmpquvwxyz", k=8)) for _ in range(150)]
+    rows = []
+    for n in range(1500):
+        words = rng.choices(plain, k=20)
+        if n % 3 == 0:
+            words[3:12:2] = rng.sample(insults, 5)
+        rows.append((n, " ".join(words), int(n % 3 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    machine = toxicity.learn_words(table.drop("toxic"), table.drop("text"), F.lit(True))
+    sentence = " ".join(plain[:4]) + " {} " + " ".join(plain[4:8])
+    for change in (lambda w: w, lambda w: f"{w[:3]} {w[3:]}", lambda w: f"{w[:4]}-{w[4:]}"):
+        assert machine.scores([sentence.format(change(w)) for w in insults]).min() >= toxicity.THRESHOLD
+    assert machine.scores([" ".join(rng.choices(plain, k=20)) for _ in range(200)]).max() < toxicity.THRESHOLD

@@ -163,3 +163,25 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     segments = spark.read.parquet(path).join(F.broadcast(part_starts(spark, path)), "part")
     return (segments.select("doc_ids", "ends", "levels", (F.col("part_start") + F.col("start_in_part")).alias("start"))
             .mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long"))
+
+
+def read_token(spark: SparkSession, path: str, position: int) -> int:
+    """The id at a position (from 0) of the whole corpus, with only its segment read and nothing unpacked.
+
+    An :class:`IndexError` tells that the corpus has no such position.
+    """
+    part = part_starts(spark, path).where(F.col("part_start") <= position).orderBy(F.desc("part")).first()
+    place = -1 if part is None or position < 0 else position - part["part_start"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [token_at(levels.as_py(), place - start.as_py())
+                     for start, levels in zip(batch["start_in_part"], batch["levels"])]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["token_id"])
+
+    inside = (F.col("start_in_part") <= place) & (F.col("start_in_part") + F.col("n_tokens") > place)
+    segment = spark.read.parquet(path).where(inside & (F.col("part") == (part["part"] if part else -1)))
+    found = segment.select("start_in_part", "levels").mapInArrow(run, "token_id long").first()
+    if found is None:
+        raise IndexError(f"no token at position {position}")
+    return found["token_id"]

@@ -4,8 +4,12 @@ Two words are similar if they share subsequences of three letters; letters in
 between are allowed and lower a subsequence's weight, so ``id-iot`` stays close
 to ``idiot``.  A power of the kernel makes close words count far more than distant
 ones.  It is approximated by Nystroem features, a word's similarities to a few
-landmark words.  A sentence is as toxic as its most toxic word, and a document as
-its most toxic sentence.
+landmark words.  Two neighbouring words are also compared as one if they could be
+the halves of an insult, so ``id iot`` is found too.
+
+A word that looks toxic by chance stands alone, while toxic texts hold many.  So a
+text is judged by how many of its distinct words look toxic, against the shares of
+such words in toxic and in other texts.
 
 Most words are like no toxic landmark at all.  One sum over a word's subsequences
 bounds its similarity to all of them, and only words above the bound are compared.
@@ -14,8 +18,9 @@ bounds its similarity to all of them, and only words above the bound are compare
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -29,11 +34,12 @@ from threadcluster.llm.probability import logistic_line
 TRAINING_DOCS = 3000  # learned from at most so many documents of each label
 TOXIC_WORDS = 1000    # at most so many telling words are learned from
 CLEAN_WORDS = 10_000  # so many clean words, and again as many hard ones
-LANDMARKS = 100       # the most telling words, and as many clean ones
+CLEAN_LANDMARKS = 100  # beside all telling words
 MINING_ROUNDS = 2
 DECAY = 0.6
 POWER = 4             # of the kernel
 LIKE = 0.5            # words less similar than this to all toxic landmarks count as unlike them
+TOXIC_FROM = -0.3     # a word counts as toxic above this decision value; disguised insults lie below plain ones
 SPAN = 8              # a subsequence stretches over so many characters at most
 THRESHOLD = 0.3
 CACHED_WORDS = 500_000
@@ -129,69 +135,85 @@ def kernel_values(words: list[str], landmarks: Landmarks) -> np.ndarray:
     return np.concatenate(out).astype(float)
 
 
-def split_words(text: str) -> set[str]:
-    """The distinct lower-case words of a text, spelt-out ones joined."""
+def split_words(text: str, heads: Set[str] = frozenset(), tails: Set[str] = frozenset()) -> set[str]:
+    """The distinct lower-case words of a text, with spelt-out ones and each head and tail in a row joined."""
     low = text.lower()
-    return {*low.split(), *(m.replace(" ", "") for m in _SPELT.findall(low))}
+    words = low.split()
+    joined = [a + b for a, b in pairwise(words) if a in heads and b in tails]
+    return {*words, *joined, *(m.replace(" ", "") for m in _SPELT.findall(low))}
 
 
 @dataclass
 class ToxicWords:
     """A trained machine, and the scale of its probability."""
 
-    toxic: int                # the first so many landmarks are toxic
+    toxic: list[str]          # these words are the first landmarks
     landmarks: Landmarks
     weights: np.ndarray       # landmark
     bias: float
+    gain: float = 0.0         # evidence of a word that looks toxic
+    loss: float = 0.0         # evidence against, of every word
     slope: float = 1.0
     offset: float = -5.0
-    _known: dict[str, float] = field(default_factory=dict, repr=False)
+    _known: dict[str, bool] = field(default_factory=dict, repr=False)
+
+    def __post_init__(self) -> None:
+        self._heads = {w[:n] for w in self.toxic for n in range(1, len(w))}
+        self._tails = {w[n:] for w in self.toxic for n in range(1, len(w))}
 
     def decide(self, words: list[str]) -> np.ndarray:
         """The decision value of each word; the bias for words unlike all toxic landmarks."""
         out = np.full(len(words), self.bias)
         if self.toxic:
-            near = np.flatnonzero(similarity_bounds(words, self.landmarks.highest(self.toxic)) >= LIKE)
+            near = np.flatnonzero(similarity_bounds(words, self.landmarks.highest(len(self.toxic))) >= LIKE)
             if len(near):
                 values = kernel_values([words[n] for n in near.tolist()], self.landmarks)
-                like = values[:, :self.toxic].max(1) >= LIKE
+                like = values[:, :len(self.toxic)].max(1) >= LIKE
                 out[near[like]] += values[like] ** POWER @ self.weights
         return out
 
-    def worst(self, texts: list[str]) -> np.ndarray:
-        """The decision value of the most toxic word of each text; the bias for a text without words."""
-        words = [split_words(t) for t in texts]
+    def count(self, texts: list[str]) -> np.ndarray:
+        """Per text, how many of its distinct words look toxic, and how many it has."""
+        words = [split_words(t, self._heads, self._tails) for t in texts]
         if len(self._known) > CACHED_WORDS:
             self._known = {}
         new = [w for w in set().union(*words) if w not in self._known]
-        self._known.update(zip(new, self.decide(new).tolist()))
-        return np.array([max(map(self._known.__getitem__, w), default=self.bias) for w in words], float)
+        self._known.update(zip(new, (self.decide(new) > TOXIC_FROM).tolist()))
+        return np.array([(sum(map(self._known.__getitem__, w)), len(w)) for w in words], float).reshape(-1, 2)
+
+    def evidence(self, counts: np.ndarray) -> np.ndarray:
+        """The log of how much likelier toxic texts are to have such counts than others."""
+        return counts @ [self.gain, -self.loss]
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.worst(texts) + self.offset, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.slope * self.evidence(self.count(texts)) + self.offset, -30, 30)))
 
 
 def fit_machine(toxic: dict[str, float], clean: dict[str, float], steps: int = 1000) -> ToxicWords:
     """A linear machine on Nystroem features, by accelerated gradient steps on the squared hinge loss.
 
     ``toxic`` and ``clean`` give words and how many texts have them.  Landmarks
-    are the first toxic and the last clean words.
+    are all toxic and the last clean words.
     """
-    chosen = [*[*toxic][:LANDMARKS], *[*clean][-LANDMARKS:]]
+    chosen = [*toxic, *[*clean][-CLEAN_LANDMARKS:]]
     words = [*toxic, *clean]
-    sign = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
+    sign = np.repeat(np.float32([1, -1]), [len(toxic), len(clean)])
     weight = np.concatenate([np.sqrt([*d.values()]) / np.sqrt([*d.values()]).sum() for d in (toxic, clean)])
+    weight = weight.astype(np.float32)
     landmarks = Landmarks.of(chosen)
     values, vectors = np.linalg.eigh(kernel_values(chosen, landmarks) ** POWER + 1e-2 * np.eye(len(chosen)))
     whiten = vectors / np.sqrt(np.maximum(values, 1e-2)) @ vectors.T
-    features = np.column_stack([kernel_values(words, landmarks) ** POWER @ whiten, np.ones(len(words))])
-    machine = ahead = np.zeros(features.shape[1])
-    rate = 1 / (np.linalg.norm(features.T @ (features * weight[:, None]), 2) + 1e-4)
+    features = np.ones((len(words), len(chosen) + 1), np.float32)
+    for start in range(0, len(words), 1000):
+        part = slice(start, start + 1000)
+        features[part, :-1] = kernel_values(words[part], landmarks) ** POWER @ whiten
+    machine = ahead = np.zeros(features.shape[1], np.float32)
+    rate = 1 / (float(np.linalg.norm(features.T @ (features * weight[:, None]), 2)) + 1e-4)
     for step in range(steps):
         short = np.maximum(0, 1 - sign * (features @ ahead))
         last, machine = machine, ahead + rate * (features.T @ (weight * sign * short) - 1e-4 * ahead)
         ahead = machine + step / (step + 3) * (machine - last)
-    return ToxicWords(min(len(toxic), LANDMARKS), landmarks, whiten @ machine[:-1], float(machine[-1]))
+    return ToxicWords([*toxic], landmarks, whiten @ machine[:-1], float(machine[-1]))
 
 
 def learn_words(docs: DataFrame, labels: DataFrame, learn_from: Column, seed: int = 0) -> ToxicWords:
@@ -215,21 +237,24 @@ def learn_words(docs: DataFrame, labels: DataFrame, learn_from: Column, seed: in
     clean = found.where((F.col("good") > 0) & ~_enriched(bad, good)).select("word", "good")
     plain = clean.orderBy(F.xxhash64(F.lit(seed), "word"), "word").limit(CLEAN_WORDS).toPandas()
     if telling.empty or plain.empty:
-        return ToxicWords(0, Landmarks.of([]), np.zeros(0), -1.0)
+        return ToxicWords([], Landmarks.of([]), np.zeros(0), -1.0)
     negative = dict(zip(plain["word"], plain["good"]))
     for _ in range(MINING_ROUNDS + 1):
         machine = fit_machine(dict(zip(telling["word"], telling["bad"])), negative)
         negative = {**negative, **_hardest(clean, machine)}
 
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = machine.worst([t or "" for t in batch["text"].to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(values)], ["toxic", "value"])
-
-    seen = texts.mapInArrow(decide, "toxic int, value double").toPandas()
-    share = seen["toxic"].map({t: totals[t] / n for t, n in sampled.items()}).to_numpy()
-    machine.slope, machine.offset = logistic_line(seen["value"].to_numpy(), seen["toxic"].to_numpy(), share)
-    machine._known = {}
+            counts = machine.count([t or "" for t in batch["text"].to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch["toxic"], *map(pa.array, counts.T)], ["toxic", "hits", "words"])
+
+    seen = texts.mapInArrow(count, "toxic int, hits double, words double").toPandas()
+    total = seen.groupby("toxic").sum()
+    share_clean, share_toxic = ((total["hits"] + 0.5) / (total["words"] + 1)).loc[[0, 1]]
+    machine.gain, machine.loss = float(np.log(share_toxic / share_clean)), float(share_toxic - share_clean)
+    weight = seen["toxic"].map({t: totals[t] / n for t, n in sampled.items()}).to_numpy()
+    value = machine.evidence(seen[["hits", "words"]].to_numpy())
+    machine.slope, machine.offset = logistic_line(value, seen["toxic"].to_numpy(), weight)
     return machine
 
 
@@ -276,7 +301,7 @@ def _hardest(clean: DataFrame, machine: ToxicWords) -> dict[str, int]:
 
 
 def score_toxicity(docs: DataFrame, machine: ToxicWords) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every row; null and empty texts get the lowest score."""
+    """``doc_id`` and ``score`` (0 to 1) of every row; null and empty texts have no words and score low."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [machine.scores([t or "" for t in batch["text"][s:s + 512].to_pylist()])
