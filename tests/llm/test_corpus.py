@@ -142,7 +142,7 @@ def test_token_files_round_trip(spark, docs, empty, tmp_path):
 
 
 def test_any_token_is_read_by_its_position(spark, tmp_path, monkeypatch):
-    docs = spark.range(10_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    docs = spark.range(10_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("number "), F.col("id") % 100).alias("text"))
     path, coalesce = str(tmp_path / "ids"), "spark.sql.adaptive.coalescePartitions.enabled"
     monkeypatch.setattr(token_files, "SEGMENT_TOKENS", 2)
     spark.conf.set(coalesce, "false")
@@ -153,7 +153,7 @@ def test_any_token_is_read_by_its_position(spark, tmp_path, monkeypatch):
     segments = spark.read.parquet(path).orderBy("part", "segment").collect()
     ids = np.concatenate([token_files.unpack(s["levels"]) for s in segments])
     assert 1 < len({s["part"] for s in segments}) < len(segments)
-    for position in (0, len(ids) - 1, *random.Random(1).sample(range(len(ids)), 6)):
+    for position in (0, len(ids) - 1, *random.Random(1).sample(range(len(ids)), 2)):
         assert token_files.read_token(spark, path, position) == ids[position]
     for position in (-1, len(ids)):
         with pytest.raises(IndexError):

@@ -4,8 +4,8 @@ Two words are similar if they share subsequences of three letters; letters in
 between are allowed and lower a subsequence's weight, so ``id-iot`` stays close
 to ``idiot``.  A power of the kernel makes close words count far more than distant
 ones.  It is approximated by Nystroem features, a word's similarities to a few
-landmark words.  Two neighbouring words are also compared as one if they could be
-the halves of an insult, so ``id iot`` is found too.
+landmark words.  Words learned as toxic count outright, also with marks in them or
+broken by a space, so those unlike all landmarks aren't lost.
 
 A word that looks toxic by chance stands alone, while toxic texts hold many.  So a
 text is judged by how many of its distinct words look toxic, against the shares of
@@ -34,7 +34,7 @@ from threadcluster.llm.probability import logistic_line
 TRAINING_DOCS = 3000  # learned from at most so many documents of each label
 TOXIC_WORDS = 1000    # at most so many telling words are learned from
 CLEAN_WORDS = 10_000  # so many clean words, and again as many hard ones
-CLEAN_LANDMARKS = 100  # beside all telling words
+LANDMARKS = 100       # the most telling words, and as many clean ones
 MINING_ROUNDS = 2
 DECAY = 0.6
 POWER = 4             # of the kernel
@@ -135,11 +135,11 @@ def kernel_values(words: list[str], landmarks: Landmarks) -> np.ndarray:
     return np.concatenate(out).astype(float)
 
 
-def split_words(text: str, heads: Set[str] = frozenset(), tails: Set[str] = frozenset()) -> set[str]:
-    """The distinct lower-case words of a text, with spelt-out ones and each head and tail in a row joined."""
+def split_words(text: str, heads: Set[str] = frozenset(), whole: Set[str] = frozenset()) -> set[str]:
+    """The distinct lower-case words of a text, with spelt-out ones joined, and two in a row that make one of ``whole``."""
     low = text.lower()
     words = low.split()
-    joined = [a + b for a, b in pairwise(words) if a in heads and b in tails]
+    joined = [a + b for a, b in pairwise(words) if a in heads and a + b in whole]
     return {*words, *joined, *(m.replace(" ", "") for m in _SPELT.findall(low))}
 
 
@@ -147,7 +147,7 @@ def split_words(text: str, heads: Set[str] = frozenset(), tails: Set[str] = froz
 class ToxicWords:
     """A trained machine, and the scale of its probability."""
 
-    toxic: list[str]          # these words are the first landmarks
+    toxic: list[str]          # learned words; the first of them are the first landmarks
     landmarks: Landmarks
     weights: np.ndarray       # landmark
     bias: float
@@ -159,26 +159,28 @@ class ToxicWords:
 
     def __post_init__(self) -> None:
         self._heads = {w[:n] for w in self.toxic for n in range(1, len(w))}
-        self._tails = {w[n:] for w in self.toxic for n in range(1, len(w))}
+        self._whole = {*self.toxic}
 
     def decide(self, words: list[str]) -> np.ndarray:
         """The decision value of each word; the bias for words unlike all toxic landmarks."""
         out = np.full(len(words), self.bias)
         if self.toxic:
-            near = np.flatnonzero(similarity_bounds(words, self.landmarks.highest(len(self.toxic))) >= LIKE)
+            marks = min(len(self.toxic), LANDMARKS)
+            near = np.flatnonzero(similarity_bounds(words, self.landmarks.highest(marks)) >= LIKE)
             if len(near):
                 values = kernel_values([words[n] for n in near.tolist()], self.landmarks)
-                like = values[:, :len(self.toxic)].max(1) >= LIKE
+                like = values[:, :marks].max(1) >= LIKE
                 out[near[like]] += values[like] ** POWER @ self.weights
         return out
 
     def count(self, texts: list[str]) -> np.ndarray:
         """Per text, how many of its distinct words look toxic, and how many it has."""
-        words = [split_words(t, self._heads, self._tails) for t in texts]
+        words = [split_words(t, self._heads, self._whole) for t in texts]
         if len(self._known) > CACHED_WORDS:
             self._known = {}
         new = [w for w in set().union(*words) if w not in self._known]
-        self._known.update(zip(new, (self.decide(new) > TOXIC_FROM).tolist()))
+        learned = [w in self._whole or "".join(filter(str.isalpha, w)) in self._whole for w in new]
+        self._known.update(zip(new, ((self.decide(new) > TOXIC_FROM) | np.array(learned, bool)).tolist()))
         return np.array([(sum(map(self._known.__getitem__, w)), len(w)) for w in words], float).reshape(-1, 2)
 
     def evidence(self, counts: np.ndarray) -> np.ndarray:
@@ -193,9 +195,9 @@ def fit_machine(toxic: dict[str, float], clean: dict[str, float], steps: int = 1
     """A linear machine on Nystroem features, by accelerated gradient steps on the squared hinge loss.
 
     ``toxic`` and ``clean`` give words and how many texts have them.  Landmarks
-    are all toxic and the last clean words.
+    are the first toxic and the last clean words.
     """
-    chosen = [*toxic, *[*clean][-CLEAN_LANDMARKS:]]
+    chosen = [*[*toxic][:LANDMARKS], *[*clean][-LANDMARKS:]]
     words = [*toxic, *clean]
     sign = np.repeat(np.float32([1, -1]), [len(toxic), len(clean)])
     weight = np.concatenate([np.sqrt([*d.values()]) / np.sqrt([*d.values()]).sum() for d in (toxic, clean)])
