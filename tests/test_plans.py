@@ -11,7 +11,8 @@ import pytest
 from threadcluster.operators import kmeans as km, profile
 from threadcluster.operators.features import vector_postings
 from threadcluster.operators.threads import question_answer_pairs, scored_postings
-from threadcluster.sources.tables import read_centroids, read_points, read_postings
+from threadcluster.plans import points as point_jobs
+from threadcluster.sources.tables import read_centroids, read_points, read_postings, write_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -60,3 +61,18 @@ def test_report_has_no_python_and_gathers_no_lists(spark, small_dir):
     weighted.unpersist()
     assert not any(node in text for node in PYTHON_NODES)
     assert "collect_list" not in text
+
+
+@pytest.mark.parametrize("job, want", [
+    (point_jobs.label_cluster_summary, [("Java", 1, 2, 11, 11), ("JavaScript", 1, 3, 5, 5)]),
+    (point_jobs.kmeans_step, [(0, 3, 0, 5), (1, 2, 50000, 11)]),
+])
+def test_distances_are_not_computed_on_the_rows_of_the_point_table(spark, tmp_path, job, want):
+    points = [(1, 0, 5), (2, 0, 5), (3, 0, 7), (4, 50000, 10), (5, 50000, 12)]
+    write_table(spark.createDataFrame(points, "id bigint, x bigint, y bigint"), f"{tmp_path}/question_points.parquet")
+    write_table(spark.createDataFrame([(1, 0, 0, 0, 1), (1, 1, 50000, 0, 1)],
+                                      "set_id int, cluster_id int, cx bigint, cy bigint, saved_iter int"),
+                f"{tmp_path}/centroid_sets.parquet")
+    result = job(spark, str(tmp_path), set_id=1)
+    assert "Scan parquet" not in plan_text(result)
+    assert sorted(map(tuple, result.collect())) == want

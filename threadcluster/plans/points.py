@@ -36,9 +36,14 @@ def set_centroids(spark: SparkSession, data_dir: str, set_id: int) -> list[km.Ce
 
 
 def _assigned(spark: SparkSession, data_dir: str, set_id: int) -> DataFrame:
-    """Distinct points ``cluster_id, x, y, w`` assigned to the set's centroids."""
+    """Distinct points ``cluster_id, x, y, w`` assigned to the set's centroids.
+
+    The checkpoint keeps the distances to one computation per distinct point.
+    Joins on ``cluster_id`` would otherwise test it for null on every row of the
+    point table, which computes all distances there.
+    """
     weighted = km.weighted_points(read_points(spark, data_dir))
-    return profile.assign_weighted(weighted, set_centroids(spark, data_dir, set_id), "w")
+    return profile.assign_weighted(weighted, set_centroids(spark, data_dir, set_id), "w").checkpoint()
 
 
 def assign_clusters(spark: SparkSession, data_dir: str, set_id: int = 3) -> DataFrame:
@@ -141,8 +146,11 @@ def seed_centroids_uniform(spark: SparkSession, data_dir: str, config: ClusterCo
 
 
 def kmeans_step(spark: SparkSession, data_dir: str, set_id: int = 3) -> DataFrame:
-    """One Lloyd step from a saved set: every centroid, empty ones unchanged."""
-    weighted = km.weighted_points(read_points(spark, data_dir))
+    """One Lloyd step from a saved set: every centroid, empty ones unchanged.
+
+    The checkpoint keeps the distances on the distinct points, as in :func:`_assigned`.
+    """
+    weighted = km.weighted_points(read_points(spark, data_dir)).checkpoint()
     return km.kmeans_step(weighted, set_centroids(spark, data_dir, set_id))
 
 
