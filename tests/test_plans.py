@@ -10,8 +10,10 @@ import pytest
 
 from threadcluster.operators import kmeans as km, profile
 from threadcluster.operators.features import vector_postings
+from threadcluster.operators.quality import duplicate_question_ids
 from threadcluster.operators.threads import question_answer_pairs, scored_postings
 from threadcluster.plans import points as point_jobs
+from threadcluster.schemas import POSTINGS
 from threadcluster.sources.tables import read_centroids, read_points, read_postings, write_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -76,3 +78,14 @@ def test_distances_are_not_computed_on_the_rows_of_the_point_table(spark, tmp_pa
     result = job(spark, str(tmp_path), set_id=1)
     assert "Scan parquet" not in plan_text(result)
     assert sorted(map(tuple, result.collect())) == want
+
+
+def test_duplicate_question_ids_do_not_multiply_the_rows(spark):
+    rows = [(1, 7, None, None, 5, "Java"), (1, 7, None, None, 5, "Java"),                                # exact repeat
+            (1, 8, None, None, 5, None), (1, 8, None, None, 5, None), (1, 8, None, None, 6, None),
+            (1, 8, 80, None, 5, "PHP"), (1, 8, None, None, 5, "php"),
+            (1, 9, None, None, 5, "Java"), (2, 9, None, 7, 5, None)]                                     # one question
+    result = duplicate_question_ids(spark.createDataFrame(rows, POSTINGS))
+    assert "Expand" not in plan_text(result)
+    assert result.columns == ["id", "n_rows", "n_versions", "n_tags"]
+    assert sorted(map(tuple, result.collect())) == [(7, 2, 1, 1), (8, 5, 4, 3)]

@@ -31,13 +31,15 @@ def duplicate_question_ids(postings: DataFrame) -> DataFrame:
 
     ``n_versions`` counts distinct rows over all six columns and ``n_tags``
     distinct tags, null counted as one value; ``n_versions = 1`` marks exact
-    repeats.
+    repeats.  Equal rows are counted first, then the versions of each tag: distinct
+    counts side by side would hold every row three times in a task's memory.
     """
-    row = F.struct(*[F.col(c) for c in postings.columns])
-    return (questions(postings).groupBy("id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.countDistinct(row).alias("n_versions"),
-        F.countDistinct(F.struct("tags")).alias("n_tags"),
+    versions = questions(postings).groupBy(*postings.columns).agg(F.count(F.lit(1)).alias("n_rows"))
+    tags = versions.groupBy("id", "tags").agg(F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
+    return (tags.groupBy("id").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_versions").alias("n_versions"),
+        F.count(F.lit(1)).alias("n_tags"),
     ).where(F.col("n_rows") >= 2))
 
 
